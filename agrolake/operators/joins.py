@@ -1,0 +1,35 @@
+"""Join strategies that hold when one key carries a large share of the rows.
+
+A fact table joined to a keyed lookup on a hot key sends all of that key's rows
+to one task under a plain shuffle join. Two remedies, chosen per call:
+
+* broadcast the lookup, but only after its row count was checked against a bound;
+* otherwise salt: each fact row gets a bucket from a hash of its own columns
+  (deterministic, so a retried task sees the same buckets) and the lookup is
+  replicated once per bucket, spreading a hot key over ``buckets`` tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, that is broadcast to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+SALT_BUCKETS = 32
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left",
+                salt_by: list[str] | None = None, buckets: int = SALT_BUCKETS,
+                broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``facts`` to ``lookup`` on ``keys`` (how: inner or left).
+
+    ``salt_by`` names fact columns whose hash picks the salt bucket; it defaults
+    to all fact columns.
+    """
+    if lookup.count() <= broadcast_max_rows:
+        return facts.join(F.broadcast(lookup), on=keys, how=how)
+    salt_cols = salt_by or facts.columns
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(buckets)))
+    spread = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted.join(spread, on=keys + ["_salt"], how=how).drop("_salt")
