@@ -1,0 +1,20 @@
+"""Parallelism for inputs that arrive in too few splits.
+
+A large table spans many files and row groups, so its scan already has enough
+tasks. A small table landed as one file with one row group is read by a single
+task; when pixel expansion makes each row expensive, spreading its rows over the
+cluster first is cheaper than computing in one task. The check costs no job:
+it only asks the planned scan for its split count.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer splits."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from agrolake.functions.indices import band, ndvi, no_nan, savi, wdrvi
 from agrolake.functions.load_columns import load_id, loaded_at
 from agrolake.operators.joins import lookup_join
+from agrolake.operators.partitioning import spread
 from agrolake.operators.scenes import image_paths, scene_time_ranges
 
 INDICES = ("ndvi", "savi", "wdrvi")
@@ -24,11 +25,23 @@ def _valid_count(arr: Column) -> Column:
     return F.size(F.filter(arr, lambda x: x.isNotNull() & ~F.isnan(x)))
 
 
+def pixels(tiles: DataFrame, *keep: str) -> DataFrame:
+    """One row per array position: ``keep`` columns, pixel_index (0-based), b4, b8 as double.
+
+    Positions index both arrays directly, so no zipped copy of the bands is built;
+    a NULL cell (or a position past the end of a shorter band) reads as NaN.
+    """
+    pos = F.explode(F.when(F.size("b4") > 0, F.sequence(F.lit(1), F.size("b4")))).alias("_pos")
+    px = spread(tiles).select(*keep, "b4", "b8", pos)
+    return px.select(*keep, (F.col("_pos") - 1).alias("pixel_index"),
+                     band(F.try_element_at("b4", F.col("_pos"))).alias("b4"),
+                     band(F.try_element_at("b8", F.col("_pos"))).alias("b8"))
+
+
 def pixel_indices(tiles: DataFrame) -> DataFrame:
     """NDVI, SAVI and WDRVI of every pixel of every tile (0-based pixel index)."""
-    px = tiles.select("image_path", "tile_index",
-                      F.posexplode(F.arrays_zip("b4", "b8")).alias("pixel_index", "p"))
-    b4, b8 = band(F.col("p.b4")), band(F.col("p.b8"))
+    px = pixels(tiles, "image_path", "tile_index")
+    b4, b8 = F.col("b4"), F.col("b8")
     return px.select("image_path", "tile_index", "pixel_index",
                      ndvi(b4, b8).alias("ndvi"), savi(b4, b8).alias("savi"), wdrvi(b4, b8).alias("wdrvi"))
 
@@ -50,8 +63,8 @@ def scene_band_counts(tiles: DataFrame) -> DataFrame:
     )
 
 
-def _index_stats(name: str, value: Column) -> list[Column]:
-    v = no_nan(value)
+def _index_stats(name: str) -> list[Column]:
+    v = F.col(name)
     infinite = F.sum(F.when(F.abs(v) == F.lit(float("inf")), 1).otherwise(0))
     stdev = F.when(infinite > 0, F.lit(float("nan"))).otherwise(F.stddev_pop(v))
     return [
@@ -67,18 +80,22 @@ def scene_statistics(tiles: DataFrame) -> DataFrame:
 
     NaN index values are skipped; infinities count (a mean with both signs is
     NaN, a deviation with any infinity is NaN). An image without any finite or
-    infinite value keeps its row with NULL statistics.
+    infinite value keeps its row with NULL statistics. Indices are projected
+    once per pixel before the aggregate, which combines partial results per
+    image before the shuffle.
     """
-    px = tiles.select("image_path", F.explode(F.arrays_zip("b4", "b8")).alias("p"))
-    b4_raw, b8_raw = F.col("p.b4"), F.col("p.b8")
-    b4, b8 = band(b4_raw), band(b8_raw)
-    valid = (~F.isnan(b4)).cast("int") + (~F.isnan(b8)).cast("int")
-    aggs = []
-    for name, fn in (("ndvi", ndvi), ("savi", savi), ("wdrvi", wdrvi)):
-        aggs += _index_stats(name, fn(b4, b8))
-    aggs += [F.sum(valid).cast("bigint").alias("sample_count"),
-             (F.count(F.lit(1)) * 2 - F.sum(valid)).cast("bigint").alias("no_data_count")]
-    return px.groupBy("image_path").agg(*aggs)
+    px = pixels(tiles, "image_path")
+    b4, b8 = F.col("b4"), F.col("b8")
+    values = px.select(
+        "image_path",
+        no_nan(ndvi(b4, b8)).alias("ndvi"), no_nan(savi(b4, b8)).alias("savi"),
+        no_nan(wdrvi(b4, b8)).alias("wdrvi"),
+        ((~F.isnan(b4)).cast("int") + (~F.isnan(b8)).cast("int")).alias("valid"),
+    )
+    aggs = [c for name in INDICES for c in _index_stats(name)]
+    aggs += [F.sum("valid").cast("bigint").alias("sample_count"),
+             (F.count(F.lit(1)) * 2 - F.sum("valid")).cast("bigint").alias("no_data_count")]
+    return values.groupBy("image_path").agg(*aggs)
 
 
 STAT_COLUMNS = [f"indices_{i}_{s}" for i in INDICES for s in ("min", "max", "mean", "stdev")]
@@ -200,8 +217,8 @@ def field_ndvi_quartiles(scenes: DataFrame, tiles: DataFrame, accuracy: int = 10
     s = scenes.select("image_path", "field_id", F.year("interval_to").alias("year"))
     t = tiles.select("image_path", "tile_index", "b4", "b8")
     matched = lookup_join(t, s, ["image_path"], how="inner", salt_by=["image_path", "tile_index"])
-    px = matched.select("field_id", "year", F.explode(F.arrays_zip("b4", "b8")).alias("p"))
-    v = ndvi(band(F.col("p.b4")), band(F.col("p.b8")))
+    px = pixels(matched, "field_id", "year")
+    v = ndvi(F.col("b4"), F.col("b8"))
     px = px.select("field_id", "year", v.alias("ndvi")).filter(
         ~F.isnan("ndvi") & (F.abs(F.col("ndvi")) != F.lit(float("inf"))))
     q = F.percentile_approx("ndvi", [0.25, 0.5, 0.75], accuracy)
