@@ -19,14 +19,28 @@ BROADCAST_MAX_ROWS = 2_000_000
 SALT_BUCKETS = 32
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, its lineage cut."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left",
                 salt_by: list[str] | None = None, buckets: int = SALT_BUCKETS,
-                broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                broadcast_max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False) -> DataFrame:
     """Join ``facts`` to ``lookup`` on ``keys`` (how: inner or left).
 
     ``salt_by`` names fact columns whose hash picks the salt bucket; it defaults
-    to all fact columns.
+    to all fact columns. ``materialize`` checkpoints a lookup that is expensive
+    to compute, so that counting it does not compute it twice.
     """
+    if materialize:
+        lookup = checkpointed(lookup)
     if lookup.count() <= broadcast_max_rows:
         return facts.join(F.broadcast(lookup), on=keys, how=how)
     salt_cols = salt_by or facts.columns

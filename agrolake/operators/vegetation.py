@@ -148,22 +148,28 @@ def vegetation_indices(catalogue: DataFrame, tiles: DataFrame, sidecars: DataFra
     return rows, rejects
 
 
-def processed_scenes(catalogue: DataFrame, tiles: DataFrame, sidecars: DataFrame) -> DataFrame:
-    """Distinct (field, image) scenes that produce index rows, with their statistics.
+def processed_scene_keys(catalogue: DataFrame, tiles: DataFrame, sidecars: DataFrame) -> DataFrame:
+    """Distinct (field, image) scenes that produce index rows, with their interval.
 
-    A scene catalogued twice counts once; its sidecar range is the one of its
-    smallest valid sidecar path.
+    A scene catalogued twice counts once; its interval is the one of its
+    smallest valid sidecar path. Only the image path column of the tiles is read.
     """
-    stats = scene_statistics(tiles)
     ranges = scene_time_ranges(sidecars).filter("is_valid") \
         .withColumnRenamed("meta_path", "response_meta_path")
     scenes = (catalogue.select("field_id", "image_path", "response_meta_path")
               .join(ranges, "response_meta_path", "inner")
+              .join(image_paths(tiles), "image_path", "left_semi")
               .groupBy("field_id", "image_path")
               .agg(F.min_by(F.struct("interval_from", "interval_to"), F.col("response_meta_path")).alias("r")))
-    return scenes.join(stats, "image_path", "inner").select(
-        "field_id", "image_path", F.col("r.interval_from").alias("interval_from"),
-        F.col("r.interval_to").alias("interval_to"), *STAT_COLUMNS, "sample_count", "no_data_count")
+    return scenes.select("field_id", "image_path", F.col("r.interval_from").alias("interval_from"),
+                         F.col("r.interval_to").alias("interval_to"))
+
+
+def processed_scenes(catalogue: DataFrame, tiles: DataFrame, sidecars: DataFrame) -> DataFrame:
+    """Distinct processed (field, image) scenes with their index statistics."""
+    keys = processed_scene_keys(catalogue, tiles, sidecars)
+    return keys.join(scene_statistics(tiles), "image_path", "inner").select(
+        "field_id", "image_path", "interval_from", "interval_to", *STAT_COLUMNS, "sample_count", "no_data_count")
 
 
 def field_vegetation_timeline(scenes: DataFrame) -> DataFrame:
@@ -216,7 +222,8 @@ def field_ndvi_quartiles(scenes: DataFrame, tiles: DataFrame, accuracy: int = 10
     """
     s = scenes.select("image_path", "field_id", F.year("interval_to").alias("year"))
     t = tiles.select("image_path", "tile_index", "b4", "b8")
-    matched = lookup_join(t, s, ["image_path"], how="inner", salt_by=["image_path", "tile_index"])
+    matched = lookup_join(t, s, ["image_path"], how="inner", salt_by=["image_path", "tile_index"],
+                          materialize=True)
     px = pixels(matched, "field_id", "year")
     v = ndvi(F.col("b4"), F.col("b8"))
     px = px.select("field_id", "year", v.alias("ndvi")).filter(

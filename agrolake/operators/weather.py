@@ -131,7 +131,8 @@ def field_daily_weather(fields: DataFrame, daily: DataFrame) -> DataFrame:
     """
     f = fields.select("field_id", "meteo_location_id").filter(F.col("meteo_location_id").isNotNull())
     d = daily.select("meteo_location_id", "day", "air_temperature_avg", "precipitation_sum")
-    return lookup_join(f, d, ["meteo_location_id"], how="inner", salt_by=["field_id"]).select(
+    return lookup_join(f, d, ["meteo_location_id"], how="inner", salt_by=["field_id"],
+                       materialize=True).select(
         "field_id", "meteo_location_id", "day", "air_temperature_avg", "precipitation_sum"
     )
 

@@ -264,8 +264,8 @@ def field_ndvi_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_field_ndvi_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate pixel NDVI quartiles per field and year."""
-    _, tiles, _ = _scene_inputs(spark, source_dir)
-    return vegetation.field_ndvi_quartiles(processed_scenes(spark, source_dir), tiles)
+    catalogue, tiles, sidecars = _scene_inputs(spark, source_dir)
+    return vegetation.field_ndvi_quartiles(vegetation.processed_scene_keys(catalogue, tiles, sidecars), tiles)
 
 
 def rewrite_zone_paths(spark: SparkSession, source_dir: str) -> DataFrame:
