@@ -124,7 +124,8 @@ def scene_checks(catalogue: DataFrame, tiles: DataFrame, sidecars: DataFrame) ->
 
 
 def vegetation_indices(catalogue: DataFrame, tiles: DataFrame, sidecars: DataFrame,
-                       run_ts: datetime, processed_at: Column | None = None) -> tuple[DataFrame, DataFrame]:
+                       run_ts: datetime, processed_at: Column | None = None,
+                       checked: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Index rows and rejects for the given catalogue rows.
 
     A catalogue row is processed when its image has tiles, its sidecar exists and
@@ -133,9 +134,10 @@ def vegetation_indices(catalogue: DataFrame, tiles: DataFrame, sidecars: DataFra
     are stable hashes of (catalogue id, run time); created_on is the run time.
     The rejects plan never reads band values. ``processed_at`` overrides the
     processing time with an expression over ``catalogue_created_on`` (used when
-    back-filling history).
+    back-filling history); ``checked`` passes ``scene_checks`` already computed.
     """
-    checked = scene_checks(catalogue, tiles, sidecars)
+    if checked is None:
+        checked = scene_checks(catalogue, tiles, sidecars)
     ok = checked.filter(F.col("reason").isNull())
     rows = ok.join(scene_statistics(tiles), "image_path", "inner").select(
         load_id(run_ts, F.col("sat_metadata_id")).alias("vegetation_index_id"),

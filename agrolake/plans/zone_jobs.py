@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from agrolake.functions.load_columns import load_id, loaded_at
 from agrolake.operators import loads, scenes, soil, vegetation, weather
-from agrolake.operators.joins import BROADCAST_MAX_ROWS
+from agrolake.operators.joins import BROADCAST_MAX_ROWS, checkpointed
 from agrolake.plans.catalog import Increment, Replica, Snapshot
 from agrolake.sources import tables as T
 from agrolake.sources.tables import conform
@@ -199,16 +199,18 @@ def compute_vegetation_indices(catalogue: DataFrame, tiles: DataFrame, sidecars:
 
     Rows and rejects are each written once per run; the run time is both the
     processing time of the new rows and the clock compared with load times.
-    Tiles are first narrowed to the picked images when that list is small
-    enough to broadcast.
+    The per-row checks (small: one row per picked catalogue row) are
+    materialised once and feed both writes; tiles are narrowed to the images
+    to process when that list is small enough to broadcast.
     """
     entry = run.next_entry()
     index = zone.read("vegetation_indices", T.VEGETATION_INDICES, before=entry)
     picked = scenes.unprocessed_scenes(catalogue, loads.high_water_mark(index, default=EARLIEST))
-    paths = picked.select("image_path").distinct()
-    if paths.count() <= BROADCAST_MAX_ROWS:
-        tiles = tiles.join(F.broadcast(paths), "image_path", "left_semi")
-    rows, rejects = vegetation.vegetation_indices(picked, tiles, sidecars, run.run_ts)
+    checked = checkpointed(vegetation.scene_checks(picked, tiles, sidecars))
+    wanted = checked.filter(F.col("reason").isNull()).select("image_path").distinct()
+    if wanted.count() <= BROADCAST_MAX_ROWS:
+        tiles = tiles.join(F.broadcast(wanted), "image_path", "left_semi")
+    rows, rejects = vegetation.vegetation_indices(picked, tiles, sidecars, run.run_ts, checked=checked)
     written = zone.append("vegetation_indices", rows, T.VEGETATION_INDICES, entry)
     rejected = zone.append("vegetation_rejects", rejects, T.VEGETATION_REJECTS, run.next_entry())
     return written, rejected

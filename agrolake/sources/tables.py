@@ -25,12 +25,6 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-ID = "bigint"
-TS = "timestamp_ntz"
-MEASURE = "decimal(18,6)"
-SOIL = "decimal(5,2)"
-
-
 _SIMPLE_TYPES: dict[str, DataType] = {
     "bigint": LongType(),
     "int": IntegerType(),
