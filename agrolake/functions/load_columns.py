@@ -21,14 +21,23 @@ def load_id(run_ts: datetime, *key: Column) -> Column:
     return F.xxhash64(*key, F.lit(run_ts.isoformat()))
 
 
+def wall_clock(value: datetime) -> Column:
+    """A zone-less timestamp literal.
+
+    Built from text so that neither the Python process's zone nor the
+    session's zone shifts it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def loaded_at(run_ts: datetime) -> Column:
     """The run time as a zone-less timestamp."""
-    return F.lit(run_ts).cast("timestamp_ntz")
+    return wall_clock(run_ts)
 
 
 def local_load_time(run_ts_utc: datetime, tz: str = SOIL_LOAD_TIME_ZONE) -> Column:
     """Wall clock of ``tz`` at the UTC run time, following daylight saving."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), F.lit(run_ts_utc).cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), wall_clock(run_ts_utc))
 
 
 def request_window(run_date, days: int = 1) -> tuple[str, str]:

@@ -11,6 +11,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from agrolake.functions.load_columns import wall_clock
+
 # Marks used when a target table holds no load time yet.
 DEFAULT_MARK_TS = datetime(1970, 1, 1)
 DEFAULT_MARK_DATE = date(2000, 1, 1)
@@ -90,9 +92,9 @@ def after_date(df: DataFrame, mark: date, column: str = "created_on") -> DataFra
     Written as a timestamp range so the bound reaches the Parquet scan.
     """
     start = datetime.combine(mark + timedelta(days=1), datetime.min.time())
-    return df.filter(F.col(column) >= F.lit(start).cast("timestamp_ntz"))
+    return df.filter(F.col(column) >= wall_clock(start))
 
 
 def after_timestamp(df: DataFrame, mark: datetime, column: str = "created_on") -> DataFrame:
     """Rows whose ``column`` is strictly after ``mark``."""
-    return df.filter(F.col(column) > F.lit(mark).cast("timestamp_ntz"))
+    return df.filter(F.col(column) > wall_clock(mark))

@@ -235,3 +235,16 @@ def field_ndvi_quartiles(scenes: DataFrame, tiles: DataFrame, accuracy: int = 10
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("field_id", "year", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
                     F.col("q")[2].alias("q75")))
+
+
+def scene_cloud_share(scene_keys: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Share of no-data band values per processed scene, to flag clouded acquisitions.
+
+    Counted on the band arrays (no pixel rows); a scene whose bands are all
+    no-data has share 1.
+    """
+    counts = scene_band_counts(tiles)
+    total = F.col("sample_count") + F.col("no_data_count")
+    return scene_keys.join(counts, "image_path", "inner").select(
+        "field_id", "image_path", "interval_to", "sample_count", "no_data_count",
+        F.when(total > 0, F.col("no_data_count") / total).alias("no_data_share"))

@@ -163,3 +163,22 @@ def approx_distinct_hours(hourly: DataFrame, rsd: float = 0.01) -> DataFrame:
         .select("meteo_location_id", "row_count",
                 F.least(F.col("d"), F.col("row_count")).alias("distinct_hours"))
     )
+
+
+# Base temperature (degrees C) below which crops are taken not to develop.
+GDD_BASE_C = 10.0
+
+
+def growing_degree_days(daily: DataFrame, base: float = GDD_BASE_C) -> DataFrame:
+    """Growing degree days per location and month from daily minima and maxima.
+
+    A day contributes max(0, (min + max) / 2 - base); days without both values
+    contribute nothing and are counted apart.
+    """
+    mean = (F.col("air_temperature_min") + F.col("air_temperature_max")) / 2
+    known = F.col("air_temperature_min").isNotNull() & F.col("air_temperature_max").isNotNull()
+    return daily.groupBy("meteo_location_id", F.trunc("day", "month").alias("month")).agg(
+        F.count(F.when(known, 1)).alias("days"),
+        F.count(F.when(~known, 1)).alias("days_without_temperature"),
+        F.sum(F.when(known, F.greatest(mean - F.lit(base), F.lit(0.0)))).alias("growing_degree_days"),
+    )

@@ -266,7 +266,17 @@ STAGE_METEO_LOCATIONS_SQL = """
 SELECT meteo_location_id, meteo_location_name, meteo_coordinates_wkt FROM meteo_locations"""
 STREAM_FIELD_TASKS_STAGING_SQL = "SELECT * FROM field_tasks"
 
+GROWING_DEGREE_DAYS_SQL = HOURLY_WEATHER_ROWS_SQL + """
+SELECT meteo_location_id, CAST(date_trunc('month', day) AS DATE) AS month,
+       count(*) FILTER (WHERE air_temperature_min IS NOT NULL AND air_temperature_max IS NOT NULL) AS days,
+       count(*) FILTER (WHERE air_temperature_min IS NULL OR air_temperature_max IS NULL)
+         AS days_without_temperature,
+       sum(greatest((air_temperature_min + air_temperature_max) / 2 - 10.0, 0.0))
+         FILTER (WHERE air_temperature_min IS NOT NULL AND air_temperature_max IS NOT NULL) AS growing_degree_days
+FROM daily GROUP BY ALL"""
+
 REFERENCE_SQL = {
+    "growing_degree_days": GROWING_DEGREE_DAYS_SQL,
     "hourly_weather_latest": HOURLY_WEATHER_LATEST_SQL,
     "daily_weather_by_location": DAILY_WEATHER_BY_LOCATION_SQL,
     "field_daily_weather": FIELD_DAILY_WEATHER_SQL,

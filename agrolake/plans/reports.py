@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrolake.functions.load_columns import load_id, loaded_at
+from agrolake.functions.load_columns import load_id, loaded_at, wall_clock
 from agrolake.functions.paths import rewrite_zone_path
 from agrolake.functions.points import wkt_point
 from agrolake.operators import farm, loads, scenes, soil, vegetation, weather
@@ -77,6 +77,11 @@ def approx_distinct_weather_hours(spark: SparkSession, source_dir: str) -> DataF
     return weather.approx_distinct_hours(hourly_rows(spark, source_dir))
 
 
+def growing_degree_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly growing degree days (base 10 C) per weather location."""
+    return weather.growing_degree_days(daily_weather_by_location(spark, source_dir))
+
+
 # ---------------------------------------------------------------- farm reports
 
 def field_task_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -268,6 +273,12 @@ def approx_field_ndvi_quantiles(spark: SparkSession, source_dir: str) -> DataFra
     return vegetation.field_ndvi_quartiles(vegetation.processed_scene_keys(catalogue, tiles, sidecars), tiles)
 
 
+def scene_cloud_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """No-data share of every processed scene."""
+    catalogue, tiles, sidecars = _scene_inputs(spark, source_dir)
+    return vegetation.scene_cloud_share(vegetation.processed_scene_keys(catalogue, tiles, sidecars), tiles)
+
+
 def rewrite_zone_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalogue paths pointed from the landing folder to the raw folder."""
     (catalogue,) = _src(spark, source_dir, "satellite_metadata")
@@ -305,7 +316,7 @@ def high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
         marks = marks.unionByName(p)
     return marks.select(
         "table_name",
-        F.coalesce("m", F.lit(loads.DEFAULT_MARK_TS).cast("timestamp_ntz")).alias("mark_ts"),
+        F.coalesce("m", wall_clock(loads.DEFAULT_MARK_TS)).alias("mark_ts"),
         F.coalesce(F.to_date("m"), F.lit(loads.DEFAULT_MARK_DATE)).alias("mark_date"),
     )
 
