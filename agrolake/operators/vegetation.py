@@ -175,7 +175,11 @@ def processed_scenes(catalogue: DataFrame, tiles: DataFrame, sidecars: DataFrame
 
 
 def field_vegetation_timeline(scenes: DataFrame) -> DataFrame:
-    """Each field's scenes in time order with the NDVI mean's change since the previous."""
+    """Each field's scenes in time order with the NDVI mean's change since the previous.
+
+    The previous scene is inherently ordered within a field, so this is a window
+    partitioned by field over the scene table (one row per scene, not per pixel).
+    """
     w = Window.partitionBy("field_id").orderBy("interval_to", "image_path")
     prev = F.lag("indices_ndvi_mean").over(w)
     return scenes.select(
@@ -190,15 +194,21 @@ def latest_vegetation_per_field(scenes: DataFrame) -> DataFrame:
     """Most recent scene per field with a usable (not NULL, not NaN) NDVI mean.
 
     Latest is greatest interval_to, then greatest interval_from, then smallest
-    image path. Scenes per field are few, so a window over the scene table is cheap.
+    image path. Two aggregates, both combined before their shuffle, so a field
+    with a large share of scenes is never sorted in one task: the latest
+    interval per field, then the smallest path among the scenes with it.
     """
     usable = scenes.filter(F.col("indices_ndvi_mean").isNotNull() & ~F.isnan("indices_ndvi_mean"))
-    w = Window.partitionBy("field_id").orderBy(
-        F.col("interval_to").desc(), F.col("interval_from").desc(), F.col("image_path").asc())
-    return usable.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").select(
-        "field_id", "image_path", "interval_to",
-        F.col("indices_ndvi_mean").alias("ndvi_mean"), F.col("indices_savi_mean").alias("savi_mean"),
-        F.col("indices_wdrvi_mean").alias("wdrvi_mean"))
+    latest = usable.groupBy("field_id").agg(F.max(F.struct("interval_to", "interval_from")).alias("_latest")) \
+        .select("field_id", F.col("_latest.interval_to").alias("interval_to"),
+                F.col("_latest.interval_from").alias("interval_from"))
+    ties = usable.join(latest, ["field_id", "interval_to", "interval_from"], "inner")
+    pick = F.min_by(F.struct("interval_to", "indices_ndvi_mean", "indices_savi_mean", "indices_wdrvi_mean"),
+                    F.col("image_path"))
+    return ties.groupBy("field_id").agg(F.min("image_path").alias("image_path"), pick.alias("s")).select(
+        "field_id", "image_path", F.col("s.interval_to").alias("interval_to"),
+        F.col("s.indices_ndvi_mean").alias("ndvi_mean"), F.col("s.indices_savi_mean").alias("savi_mean"),
+        F.col("s.indices_wdrvi_mean").alias("wdrvi_mean"))
 
 
 def field_ndvi_monthly(scenes: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ from agrolake.sources import tables as T
 from agrolake.sources.tables import conform
 from agrolake.sources.zones import Run, Zone
 
+REPLIES = T.schema("entity_id bigint, payload string, error string")
+
 # Mark of an index table that holds no row yet: the earliest timestamp.
 EARLIEST = datetime(1, 1, 1)
 
@@ -105,6 +107,25 @@ def land_replies(replies: DataFrame, zone: Zone, name: str, doc_col: str, run: R
     return zone.append(name, rows, schema, entry)
 
 
+def fetch_and_land(requests: DataFrame, transport, id_col: str, zone: Zone, name: str, doc_col: str,
+                   run: Run, concurrency: int = 8) -> tuple[DataFrame, DataFrame]:
+    """Call a service for every request row and land the replies.
+
+    Replies are written once (a service must not be called again by a second
+    action); successes are then appended to the landing table with a stamped
+    landing id and load time, and failures to ``<name>_rejects``. One failed
+    point never stops the others. Returns (landed, rejected).
+    """
+    from agrolake.sources import enrich
+
+    replies = zone.append(f"{name}_replies", enrich.enrich_points(requests, transport, id_col, concurrency),
+                          REPLIES, run.next_entry())
+    ok, failed = enrich.split_replies(replies)
+    landed = land_replies(ok.withColumnRenamed("entity_id", id_col), zone, name, doc_col, run)
+    rejected = zone.append(f"{name}_rejects", failed, REPLIES, run.next_entry())
+    return landed, rejected
+
+
 def mark_soil_fields(fields: DataFrame, succeeded: DataFrame, zone: Zone, run: Run) -> DataFrame:
     """Rewrite the fields table with pending fields whose soil reply landed marked imported."""
     entry = run.next_entry()

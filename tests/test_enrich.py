@@ -30,3 +30,24 @@ def test_failed_point_becomes_a_reject_and_others_land(spark):
     assert sorted(r.entity_id for r in ok.collect()) == [1, 4]
     assert [r.entity_id for r in failed.collect()] == [2]
     assert json.loads(ok.filter("entity_id = 4").first().payload)["lng"] == 17.0
+
+
+def test_fetch_and_land_stamps_ids_and_keeps_rejects(spark):
+    from datetime import date, datetime
+
+    from agrolake.plans import zone_jobs
+    from agrolake.sources.zones import Run, Zone, shared_folder
+
+    locations = spark.createDataFrame(
+        [(1, "a", "POINT(15.5 45.1)", None), (2, "b", "POINT(16 44)", None), (4, "d", "POINT(17 43)", None)],
+        "meteo_location_id bigint, meteo_location_name string, meteo_coordinates_wkt string, meteo_coordinates string")
+    zone = Zone(spark, shared_folder(spark, "fetch-and-land"))
+    run = Run(datetime(2026, 1, 2, 1, 30))
+    requests = req.weather_request_table(locations, date(2026, 1, 2))
+    landed, rejected = zone_jobs.fetch_and_land(requests, FakeTransport(), "meteo_location_id", zone,
+                                                "meteo_data", "meteo_data", run)
+    rows = landed.collect()
+    assert sorted(r.meteo_location_id for r in rows) == [1, 4]
+    assert {r.created_on for r in rows} == {datetime(2026, 1, 2, 1, 30)}
+    assert len({r.meteo_landing_id for r in rows}) == 2
+    assert [r.entity_id for r in rejected.collect()] == [2]

@@ -94,3 +94,20 @@ def test_vegetation_rows_and_rejects(spark):
     assert rows.count() == 2 and rows.select("vegetation_index_id").distinct().count() == 2
     assert {(r.sat_metadata_id, r.reason) for r in rejects.collect()} == {
         (3, "invalid_time_range"), (4, "missing_image"), (5, "missing_sidecar"), (6, "missing_both")}
+
+
+def test_latest_per_field_equals_window_ranking(spark, sf_mid):
+    from pyspark.sql import Window
+
+    from agrolake.plans import reports
+
+    scenes = reports.processed_scenes(spark, sf_mid).cache()
+    got = vegetation.latest_vegetation_per_field(scenes)
+    usable = scenes.filter(F.col("indices_ndvi_mean").isNotNull() & ~F.isnan("indices_ndvi_mean"))
+    w = Window.partitionBy("field_id").orderBy(F.col("interval_to").desc(), F.col("interval_from").desc(),
+                                               F.col("image_path"))
+    want = usable.withColumn("r", F.row_number().over(w)).filter("r = 1").select(
+        "field_id", "image_path", "interval_to", F.col("indices_ndvi_mean").alias("ndvi_mean"),
+        F.col("indices_savi_mean").alias("savi_mean"), F.col("indices_wdrvi_mean").alias("wdrvi_mean"))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
