@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from agrolake.functions.load_columns import load_id, loaded_at
+from agrolake.functions.paths import rewrite_zone_path
 from agrolake.operators import loads, scenes, soil, vegetation, weather
 from agrolake.operators.joins import BROADCAST_MAX_ROWS, checkpointed
 from agrolake.plans.catalog import Increment, Replica, Snapshot
@@ -168,15 +169,21 @@ def archive_scene_files(landing: DataFrame, zone: Zone, name: str, path_col: str
     """Copy landed scene files to the raw file table under raw-zone paths.
 
     A file already in the raw table under the same path (and tile) is replaced.
+    Usually every copied file is new, and the copy is a plain appended batch;
+    only when some path is already present is the table rewritten. The check
+    reads the key columns alone, never the file contents. Returns the table
+    after the copy.
     """
-    from agrolake.functions.paths import rewrite_zone_path
-
     entry = run.next_entry()
     keys = [k for k in ("path", "tile_index") if k in schema.fieldNames()]
-    copied = landing.withColumn("path", rewrite_zone_path(F.col(path_col)))
+    copied = conform(landing.withColumn("path", rewrite_zone_path(F.col(path_col))), schema)
     current = zone.read(name, schema, before=entry)
-    state = loads.upsert_by_key(current, conform(copied, schema), keys)
-    return zone.replace(name, state, schema, entry)
+    clashes = current.select(*keys).join(copied.select(*keys), keys, "left_semi")
+    if clashes.isEmpty():
+        zone.append(name, copied, schema, entry)
+    else:
+        zone.replace(name, loads.upsert_by_key(current, copied, keys), schema, entry)
+    return zone.read(name, schema)
 
 
 # ---------------------------------------------------------------- exploration
