@@ -62,6 +62,11 @@ SIDECAR_SCHEMA = _struct(request=_struct(payload=_struct(input=_struct(data=Arra
 )))))) 
 
 
+def json_payload(value: Column) -> Column:
+    """A structured value serialised as JSON text for landing (replies are kept as text)."""
+    return F.to_json(value)
+
+
 def parse_hours(doc: Column, measures: dict[str, str]) -> Column:
     return F.from_json(doc, hours_schema(measures), FAILFAST)
 

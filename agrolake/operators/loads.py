@@ -58,13 +58,17 @@ def upsert_by_key(target: DataFrame, changes: DataFrame, keys: list[str]) -> Dat
     return kept.unionByName(changes.select(*target.columns))
 
 
-def mark_imported(fields: DataFrame, succeeded: DataFrame, key: str = "field_id",
+def mark_imported(fields: DataFrame, succeeded: DataFrame | None, key: str = "field_id",
                   flag: str = "soil_grid_imported") -> DataFrame:
     """Set ``flag`` true on pending rows (flag false) whose key succeeded.
 
     True stays true and NULL stays NULL; applying it twice changes nothing.
-    ``succeeded`` is a one-column table of keys and may repeat them.
+    ``succeeded`` is a one-column table of keys and may repeat them. Without it
+    every pending row is marked, failed fetches included, which leaves them
+    never retried; pass the landed keys to keep failed fields pending.
     """
+    if succeeded is None:
+        return fields.withColumn(flag, F.when(F.col(flag) == F.lit(False), F.lit(True)).otherwise(F.col(flag)))
     ok = succeeded.select(F.col(key)).distinct().withColumn("_succeeded", F.lit(True))
     joined = fields.join(ok, on=key, how="left")
     updated = F.when(F.col(flag) == F.lit(False), F.coalesce(F.col("_succeeded"), F.lit(False))) \

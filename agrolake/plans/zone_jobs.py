@@ -188,18 +188,25 @@ def archive_scene_files(landing: DataFrame, zone: Zone, name: str, path_col: str
 
 # ---------------------------------------------------------------- exploration
 
-def load_hourly(raw: DataFrame, zone: Zone, name: str, run: Run) -> DataFrame:
-    """Flatten raw documents loaded after the target's last load date; append them.
-
-    The mark is the calendar date of the latest created_on in the target
-    (2000-01-01 when empty), so a document loaded later on the mark's date is
-    skipped. Repeated documents and hours are kept.
+def load_hourly(raw: DataFrame, zone: Zone, name: str, run: Run, granularity: str = "date") -> DataFrame:
+    """Flatten raw documents loaded after the target's last load mark; append them.
+
+    With the default ``date`` granularity the mark is the calendar date of the
+    latest created_on in the target (2000-01-01 when empty), so a document
+    loaded later on the mark's date is skipped for good. ``timestamp``
+    granularity compares with the latest created_on itself and picks such
+    same-day reloads up. Repeated documents and hours are kept.
     """
     entry = run.next_entry()
     agro = name == "hourly_agro_meteo_data"
     schema = T.HOURLY_AGRO_METEO_DATA if agro else T.HOURLY_METEO_DATA
-    mark = loads.mark_date(zone.read(name, schema, before=entry))
-    fresh = loads.after_date(raw, mark)
+    target = zone.read(name, schema, before=entry)
+    if granularity == "date":
+        fresh = loads.after_date(raw, loads.mark_date(target))
+    elif granularity == "timestamp":
+        fresh = loads.after_timestamp(raw, loads.high_water_mark(target))
+    else:
+        raise ValueError(f"unknown mark granularity: {granularity}")
     rows = weather.hourly_agro_weather(fresh) if agro else weather.hourly_weather(fresh)
     return zone.append(name, rows, schema, entry)
 

@@ -78,23 +78,3 @@ def scan_sidecars(spark: SparkSession, folder: str, pattern: str = "*.json") ->
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", pattern).load(folder))
     return files.select(file_path().alias("meta_path"), F.decode("content", "UTF-8").alias("content"))
-
-
-def read_database_table(spark: SparkSession, url: str, table: str, columns: str,
-                        properties: dict[str, str] | None = None, partition_column: str | None = None,
-                        lower_bound: int | None = None, upper_bound: int | None = None,
-                        num_partitions: int = 8) -> DataFrame:
-    """A source database table over JDBC, coerced to declared column types.
-
-    With ``partition_column`` the read is split into ``num_partitions`` range
-    queries; credentials travel in ``properties``, never in SQL text.
-    """
-    from agrolake.sources.tables import conform, schema
-
-    opts = dict(properties or {})
-    if partition_column:
-        df = spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
-                             upperBound=upper_bound, numPartitions=num_partitions, properties=opts)
-    else:
-        df = spark.read.jdbc(url, table, properties=opts)
-    return conform(df, schema(columns))
