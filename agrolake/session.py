@@ -1,6 +1,6 @@
 """Session settings the jobs are tuned for, and a command line to run one job.
 
-    spark-submit -m agrolake <job> <folder of landed tables> [--show N]
+    python -m agrolake <job> <folder of landed tables> [--show N]
 
 Adaptive execution re-plans joins and shuffle sizes from measured stage output
 (coalescing small partitions, splitting skewed ones); the shared checkpoint
