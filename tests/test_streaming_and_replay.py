@@ -66,3 +66,23 @@ def test_daily_replay_equals_day_by_day(spark, sf_mid):
     expected = weather.hourly_weather(raw.join(keys, ["meteo_landing_id", "created_on"], "left_semi"))
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_daily_soil_replay_equals_daily_chain(spark, sf_small):
+    from agrolake.plans import zone_jobs
+    from agrolake.sources.zones import Run
+
+    responses = T.read_source(spark, sf_small, "soil_responses")
+    days = sorted(r.d for r in responses.select(F.to_date("fetched_at").alias("d")).distinct().collect())
+    lake = zone_jobs.Lake(spark, shared_folder(spark, "soil-replay"))
+    for day in days:
+        run = Run(datetime.combine(day, time(8)))
+        landing = zone_jobs.upsert_soil_landing(
+            responses.filter(F.to_date("fetched_at") == F.lit(day)), lake.landing, run)
+        zone_jobs.promote(landing, lake.raw, "soil_data", ["field_id"], T.RAW_SOIL, run)
+        zone_jobs.load_soil_profile(lake.raw.read("soil_data", T.RAW_SOIL), lake.exploration, run)
+        zone_jobs.purge(lake.landing, "soil_data", T.LANDING_SOIL, run)
+    chained = lake.exploration.read("soil_data", T.SOIL_DATA).drop("created_on")
+    replayed = reports.daily_replay_soil(spark, sf_small).drop("created_on")
+    assert chained.count() == replayed.count()
+    assert chained.exceptAll(replayed).count() == 0
