@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrolake.functions.load_columns import load_id, loaded_at, wall_clock
@@ -374,8 +374,6 @@ def daily_replay_hourly_weather(spark: SparkSession, source_dir: str) -> DataFra
     rows = rows.filter(F.col("_d0") <= F.lit(REPLAY_LAST_DAY))
     per_day = rows.groupBy("_d0").agg(F.max("created_on").alias("_latest"))
     calendar = per_day.select(F.col("_d0").alias("_day"), "_latest")
-    from pyspark.sql import Window
-
     w = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     marks = calendar.select("_day", F.coalesce(F.to_date(F.max("_latest").over(w)),
                                                F.lit(loads.DEFAULT_MARK_DATE)).alias("_mark"))

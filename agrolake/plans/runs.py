@@ -57,16 +57,14 @@ def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {name: read_source(spark, source_dir, name) for name in T.SOURCE_SCHEMAS}
 
 
-def daily_zone_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One day of the zone loads over the landed tables in ``source_dir``.
+def run_zone_day(src: dict[str, DataFrame], lake: Lake, run: Run) -> list[tuple[str, str, int]]:
+    """One day of zone loads in clock order; returns (step, table, rows) per step.
 
-    01:00 farm replicas; 01:15-01:45 service replies land (the landed reply
-    tables stand in for the services); 08:00 landing to raw; 09:00 raw to
-    exploration; 11:00 warehouse staging; 20:00 landing purge.
+    01:00 farm replicas; 01:15-01:45 service replies land (``src`` holds the
+    day's replies); 08:00 landing to raw; 09:00 raw to exploration; 11:00
+    warehouse staging; 20:00 landing purge, only after promotion succeeded.
+    Re-running a day with the same ``run`` clock rewrites that day's entries.
     """
-    src = _sources(spark, source_dir)
-    lake = Lake(spark, shared_folder(spark, "daily_zone_run"))
-    run = Run()
     report = [("replicate", t, n) for t, n in replicate_farm_database(src, lake.exploration, run)]
 
     landing_soil = zone_jobs.upsert_soil_landing(src["soil_responses"], lake.landing, run)
@@ -99,7 +97,16 @@ def daily_zone_run(spark: SparkSession, source_dir: str) -> DataFrame:
                          ("agro_meteo_data", T.RAW_AGRO_METEO)):
         zone_jobs.purge(lake.landing, name, schema, run)
         report.append(("purge", name, lake.landing.read(name, schema).count()))
-    return _report(spark, report)
+    return report
+
+
+def daily_zone_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One day of the zone loads over the landed tables in ``source_dir``.
+
+    The landed reply tables stand in for the services' replies of the day.
+    """
+    lake = Lake(spark, shared_folder(spark, "daily_zone_run"))
+    return _report(spark, run_zone_day(_sources(spark, source_dir), lake, Run()))
 
 
 def farm_to_staging_run(spark: SparkSession, source_dir: str) -> DataFrame:
