@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from agrolake.functions.indices import band, ndvi, no_nan, savi, wdrvi
 from agrolake.functions.load_columns import load_id, loaded_at
-from agrolake.operators.joins import lookup_join
+from agrolake.operators.joins import checkpointed, lookup_join
 from agrolake.operators.partitioning import spread
 from agrolake.operators.scenes import image_paths, scene_time_ranges
 
@@ -174,19 +174,39 @@ def processed_scenes(catalogue: DataFrame, tiles: DataFrame, sidecars: DataFrame
         "field_id", "image_path", "interval_from", "interval_to", *STAT_COLUMNS, "sample_count", "no_data_count")
 
 
-def field_vegetation_timeline(scenes: DataFrame) -> DataFrame:
+def field_vegetation_timeline(scenes: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each field's scenes in time order with the NDVI mean's change since the previous.
 
-    The previous scene is inherently ordered within a field, so this is a window
-    partitioned by field over the scene table (one row per scene, not per pixel).
+    A window partitioned by field would sort a field holding a large share of
+    scenes in one task. Instead the scenes are range-partitioned on (field,
+    interval_to, image_path), so a large field spans several partitions; the
+    previous scene is looked up within each partition, and only the first row
+    of a partition takes its predecessor from the last row of the nearest
+    non-empty partition before it (a table of at most ``partitions`` rows,
+    broadcast by that bound).
     """
-    w = Window.partitionBy("field_id").orderBy("interval_to", "image_path")
-    prev = F.lag("indices_ndvi_mean").over(w)
-    return scenes.select(
-        "field_id", "image_path", "interval_to",
-        F.col("indices_ndvi_mean").alias("ndvi_mean"),
-        prev.alias("prev_ndvi_mean"),
-        (F.col("indices_ndvi_mean") - prev).alias("ndvi_change"),
+    order = ["field_id", "interval_to", "image_path"]
+    n = partitions or int(scenes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = scenes.select(*order, F.col("indices_ndvi_mean").alias("ndvi_mean"))
+    # Range bounds come from a sample, so the partition of each row is fixed once
+    # (checkpointed) and both uses below read the same assignment.
+    ranged = checkpointed(rows.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
+    w = Window.partitionBy("_part").orderBy(*order)
+    local = (ranged.withColumn("_prev_field", F.lag("field_id").over(w))
+             .withColumn("_prev_mean", F.lag("ndvi_mean").over(w))
+             .withColumn("_first", F.row_number().over(w) == 1))
+    last = ranged.groupBy("_part").agg(
+        F.max_by(F.struct("field_id", "ndvi_mean"), F.struct(*order)).alias("_last"))
+    carried = last.select(
+        "_part",
+        F.lag("_last").over(Window.orderBy("_part")).alias("_carry"))
+    joined = local.join(F.broadcast(carried), "_part", "left")
+    carry_same = F.col("_carry.field_id") == F.col("field_id")
+    prev = (F.when(~F.col("_first"), F.when(F.col("_prev_field") == F.col("field_id"), F.col("_prev_mean")))
+            .otherwise(F.when(carry_same, F.col("_carry.ndvi_mean"))))
+    return joined.select(
+        "field_id", "image_path", "interval_to", "ndvi_mean", prev.alias("prev_ndvi_mean"),
+        (F.col("ndvi_mean") - prev).alias("ndvi_change"),
     )
 
 

@@ -111,3 +111,20 @@ def test_latest_per_field_equals_window_ranking(spark, sf_mid):
         F.col("indices_savi_mean").alias("savi_mean"), F.col("indices_wdrvi_mean").alias("wdrvi_mean"))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_timeline_equals_window_lag_for_any_partitioning(spark, sf_mid):
+    from pyspark.sql import Window
+
+    from agrolake.plans import reports
+
+    scenes = reports.processed_scenes(spark, sf_mid).cache()
+    w = Window.partitionBy("field_id").orderBy("interval_to", "image_path")
+    want = scenes.select("field_id", "image_path", "interval_to", F.col("indices_ndvi_mean").alias("ndvi_mean"),
+                         F.lag("indices_ndvi_mean").over(w).alias("prev_ndvi_mean"))
+    want = want.withColumn("ndvi_change", F.col("ndvi_mean") - F.col("prev_ndvi_mean"))
+    as_text = [F.col(c).cast("string") for c in want.columns]
+    for parts in (1, 5, 32):
+        got = vegetation.field_vegetation_timeline(scenes, parts).select(*as_text)
+        assert got.exceptAll(want.select(*as_text)).count() == 0
+        assert want.select(*as_text).exceptAll(got).count() == 0
