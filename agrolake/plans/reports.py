@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from agrolake.functions.load_columns import load_id, loaded_at, wall_clock
 from agrolake.functions.paths import rewrite_zone_path
-from agrolake.functions.points import wkt_point
 from agrolake.operators import farm, loads, scenes, soil, vegetation, weather
 from agrolake.plans import catalog, zone_jobs
 from agrolake.sources import requests

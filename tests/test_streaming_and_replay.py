@@ -86,3 +86,17 @@ def test_daily_soil_replay_equals_daily_chain(spark, sf_small):
     replayed = reports.daily_replay_soil(spark, sf_small).drop("created_on")
     assert chained.count() == replayed.count()
     assert chained.exceptAll(replayed).count() == 0
+
+
+def test_stream_dedup_across_restarts(spark, sf_mid):
+    raw = T.read_source(spark, sf_mid, "meteo_data")
+    landing = shared_folder(spark, "dedup-landing")
+    flow = flows.Flow(spark, shared_folder(spark, "dedup-flow"))
+    # The same documents land twice, once per restart: the second pass adds nothing.
+    for _ in range(2):
+        raw.write.mode("append").parquet(f"{landing}/meteo_data")
+        flows.dedup_documents_flow(spark.readStream.schema(T.METEO_DATA).parquet(f"{landing}/meteo_data"), flow)
+    got = flow.zone.read("meteo_data", T.RAW_METEO)
+    keys = ["meteo_landing_id", "meteo_location_id"]
+    assert got.count() == raw.select(*keys).distinct().count()
+    assert got.select(*keys).distinct().count() == got.count()
