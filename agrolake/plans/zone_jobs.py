@@ -235,15 +235,17 @@ def compute_vegetation_indices(catalogue: DataFrame, tiles: DataFrame, sidecars:
     Rows and rejects are each written once per run; the run time is both the
     processing time of the new rows and the clock compared with load times.
     The per-row checks (small: one row per picked catalogue row) are
-    materialised once and feed both writes; tiles are narrowed to the images
-    to process when that list is small enough to broadcast.
+    materialised once and feed both writes; on an incremental run, tiles are
+    narrowed to the images to process when that list is small enough to
+    broadcast (a first run processes every catalogued image anyway).
     """
     entry = run.next_entry()
     index = zone.read("vegetation_indices", T.VEGETATION_INDICES, before=entry)
-    picked = scenes.unprocessed_scenes(catalogue, loads.high_water_mark(index, default=EARLIEST))
+    mark = loads.high_water_mark(index, default=EARLIEST)
+    picked = scenes.unprocessed_scenes(catalogue, mark)
     checked = checkpointed(vegetation.scene_checks(picked, tiles, sidecars))
     wanted = checked.filter(F.col("reason").isNull()).select("image_path").distinct()
-    if wanted.count() <= BROADCAST_MAX_ROWS:
+    if mark != EARLIEST and wanted.count() <= BROADCAST_MAX_ROWS:
         tiles = tiles.join(F.broadcast(wanted), "image_path", "left_semi")
     rows, rejects = vegetation.vegetation_indices(picked, tiles, sidecars, run.run_ts, checked=checked)
     written = zone.append("vegetation_indices", rows, T.VEGETATION_INDICES, entry)
