@@ -182,3 +182,26 @@ def growing_degree_days(daily: DataFrame, base: float = GDD_BASE_C) -> DataFrame
         F.count(F.when(~known, 1)).alias("days_without_temperature"),
         F.sum(F.when(known, F.greatest(mean - F.lit(base), F.lit(0.0)))).alias("growing_degree_days"),
     )
+
+
+def daily_temperature_anomalies(daily: DataFrame) -> DataFrame:
+    """Each location-day's mean air temperature against the location's mean for that month.
+
+    The month mean is taken over the location's days of that calendar month
+    with a known mean (all years); anomaly is the day's mean minus it.
+    """
+    month = F.month("day")
+    monthly = daily.filter(F.col("air_temperature_avg").isNotNull()).groupBy(
+        "meteo_location_id", month.alias("_month")).agg(F.avg("air_temperature_avg").alias("month_mean"))
+    return (daily.select("meteo_location_id", "day", "air_temperature_avg", month.alias("_month"))
+            .join(monthly, ["meteo_location_id", "_month"], "left")
+            .select("meteo_location_id", "day", "air_temperature_avg", "month_mean",
+                    (F.col("air_temperature_avg") - F.col("month_mean")).alias("anomaly")))
+
+
+def field_weather_anomalies(fields: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Daily temperature anomalies per field through its weather location (salted when large)."""
+    f = fields.select("field_id", "meteo_location_id").filter(F.col("meteo_location_id").isNotNull())
+    return lookup_join(f, anomalies, ["meteo_location_id"], how="inner", salt_by=["field_id"],
+                       materialize=True).select("field_id", "meteo_location_id", "day", "air_temperature_avg",
+                                                "month_mean", "anomaly")

@@ -275,7 +275,33 @@ SELECT meteo_location_id, CAST(date_trunc('month', day) AS DATE) AS month,
          FILTER (WHERE air_temperature_min IS NOT NULL AND air_temperature_max IS NOT NULL) AS growing_degree_days
 FROM daily GROUP BY ALL"""
 
+FIELD_WEATHER_ANOMALIES_SQL = HOURLY_WEATHER_ROWS_SQL + """
+, monthly AS (
+  SELECT meteo_location_id, month(day) AS m, avg(air_temperature_avg) AS month_mean
+  FROM daily WHERE air_temperature_avg IS NOT NULL GROUP BY ALL
+)
+SELECT f.field_id, f.meteo_location_id, d.day, d.air_temperature_avg, mo.month_mean,
+       d.air_temperature_avg - mo.month_mean AS anomaly
+FROM farm_fields f
+JOIN daily d ON d.meteo_location_id = f.meteo_location_id
+LEFT JOIN monthly mo ON mo.meteo_location_id = d.meteo_location_id AND mo.m = month(d.day)"""
+
+SCENE_CLOUD_SHARE_SQL = "WITH ranges AS (" + SCENE_TIME_RANGES_SQL + """
+), counts AS (""" + SCENE_BAND_COUNTS_SQL + """
+), keys AS (
+  SELECT s.field_id, s.image_path, arg_min(r.interval_to, s.response_meta_path) AS interval_to
+  FROM satellite_metadata s JOIN ranges r ON r.meta_path = s.response_meta_path AND r.is_valid
+  WHERE EXISTS (SELECT 1 FROM scene_tiles t WHERE t.image_path = s.image_path)
+  GROUP BY s.field_id, s.image_path
+)
+SELECT k.field_id, k.image_path, k.interval_to, c.sample_count, c.no_data_count,
+       CASE WHEN c.sample_count + c.no_data_count > 0
+            THEN c.no_data_count / (c.sample_count + c.no_data_count) END AS no_data_share
+FROM keys k JOIN counts c ON c.image_path = k.image_path"""
+
 REFERENCE_SQL = {
+    "scene_cloud_share": SCENE_CLOUD_SHARE_SQL,
+    "field_weather_anomalies": FIELD_WEATHER_ANOMALIES_SQL,
     "growing_degree_days": GROWING_DEGREE_DAYS_SQL,
     "hourly_weather_latest": HOURLY_WEATHER_LATEST_SQL,
     "daily_weather_by_location": DAILY_WEATHER_BY_LOCATION_SQL,

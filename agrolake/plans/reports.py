@@ -81,6 +81,13 @@ def growing_degree_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return weather.growing_degree_days(daily_weather_by_location(spark, source_dir))
 
 
+def field_weather_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per field and day: mean air temperature against its location's same-month mean."""
+    (fields,) = _src(spark, source_dir, "farm_fields")
+    anomalies = weather.daily_temperature_anomalies(daily_weather_by_location(spark, source_dir))
+    return weather.field_weather_anomalies(fields, anomalies)
+
+
 # ---------------------------------------------------------------- farm reports
 
 def field_task_totals(spark: SparkSession, source_dir: str) -> DataFrame:
