@@ -84,43 +84,58 @@ class Zone:
         fs, hpath = self._fs(path)
         return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
-    def entries(self, name: str) -> list[tuple[str, str]]:
-        """Committed entries of a table as (entry name, path), oldest first."""
+    def _children(self, name: str) -> list[tuple[str, str]]:
+        """Entry folders of a table as (entry name, path), oldest first, committed or not."""
         fs, hpath = self._fs(self.path(name))
         if not fs.exists(hpath):
             return []
-        found = []
-        for status in fs.listStatus(hpath):
-            entry = status.getPath().getName()
-            if not status.isDirectory() or not entry.startswith((BATCH, SNAPSHOT)):
-                continue
-            child = status.getPath().toString()
-            marker_fs, marker = self._fs(f"{child}/_SUCCESS")
-            if marker_fs.exists(marker):
-                found.append((entry, child))
+        found = [(st.getPath().getName(), st.getPath().toString()) for st in fs.listStatus(hpath)
+                 if st.isDirectory() and st.getPath().getName().startswith((BATCH, SNAPSHOT))]
         return sorted(found, key=lambda e: e[0][2:])
 
+    def _committed(self, path: str) -> bool:
+        fs, marker = self._fs(f"{path}/_SUCCESS")
+        return fs.exists(marker)
+
+    def entries(self, name: str) -> list[tuple[str, str]]:
+        """Committed entries of a table as (entry name, path), oldest first."""
+        return [(e, p) for e, p in self._children(name) if self._committed(p)]
+
     def exists(self, name: str) -> bool:
         return bool(self.entries(name))
 
+    def live_paths(self, name: str, before: str | None = None) -> list[str]:
+        """Paths of the last committed snapshot and the committed batches after it.
+
+        Walks back from the newest entry and stops at the first committed
+        snapshot, so a long history costs one listing, not one check per entry.
+        """
+        live: list[str] = []
+        for entry, path in reversed(self._children(name)):
+            if before is not None and entry[2:] >= before:
+                continue
+            if not self._committed(path):
+                continue
+            live.append(path)
+            if entry.startswith(SNAPSHOT):
+                break
+        return list(reversed(live))
+
     def read(self, name: str, target: StructType, before: str | None = None) -> DataFrame:
         """The current rows of a table: the last snapshot plus later batches.
 
         ``before`` limits the read to entries older than the given entry id.
         A table that was never written reads as empty with the declared schema.
         """
-        live: list[str] = []
-        for entry, path in self.entries(name):
-            if before is not None and entry[2:] >= before:
-                break
-            if entry.startswith(SNAPSHOT):
-                live = [path]
-            else:
-                live.append(path)
+        live = self.live_paths(name, before)
         if not live:
             return empty(self.spark, target)
         return self.spark.read.schema(target).parquet(*live)
 
+    def compact(self, name: str, target: StructType, entry_id: str) -> DataFrame:
+        """Rewrite the current rows as one snapshot, so reads skip the batches before it."""
+        return self.replace(name, self.read(name, target, before=entry_id), target, entry_id)
+
     def _write(self, name: str, df: DataFrame, target: StructType, entry: str) -> DataFrame:
         path = f"{self.path(name)}/{entry}"
         conform(df, target).write.mode("overwrite").parquet(path)

@@ -129,3 +129,15 @@ def test_replica_specs_read_declared_types(spark, sf_small, name):
     zone = _zone(spark, f"types-{name}")
     written = zone_jobs.replicate(T.read_source(spark, sf_small, spec.source), zone, spec, Run())
     assert written.schema == spec.schema
+
+
+def test_compaction_keeps_rows_and_shortens_reads(spark):
+    zone = _zone(spark, "compact")
+    for day in range(1, 6):
+        zone.append("crops", spark.createDataFrame([(day, f"c{day}")], CROPS), CROPS,
+                    f"2025010{day}T000000000000-00001")
+    assert len(zone.live_paths("crops")) == 5
+    zone.compact("crops", CROPS, "20250106T000000000000-00001")
+    zone.append("crops", spark.createDataFrame([(9, "c9")], CROPS), CROPS, "20250107T000000000000-00001")
+    assert len(zone.live_paths("crops")) == 2
+    assert sorted(r.crop_id for r in zone.read("crops", CROPS).collect()) == [1, 2, 3, 4, 5, 9]
