@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from agrolake.functions.load_columns import load_id, loaded_at, wall_clock
 from agrolake.functions.paths import rewrite_zone_path
 from agrolake.operators import farm, loads, scenes, soil, vegetation, weather
+from agrolake.operators.joins import lookup_join
 from agrolake.plans import catalog, zone_jobs
 from agrolake.sources import requests
 from agrolake.sources import tables as T
@@ -201,7 +202,10 @@ def daily_replay_soil(spark: SparkSession, source_dir: str) -> DataFrame:
     (responses,) = _src(spark, source_dir, "soil_responses")
     day = F.to_date("fetched_at")
     first_day = responses.groupBy("field_id").agg(F.min(day).alias("_first"))
-    first = responses.join(first_day, "field_id").filter(day == F.col("_first"))
+    # A field fetched many times would put all its replies in one join task:
+    # broadcast the per-field dates when their checked count allows, else salt.
+    first = lookup_join(responses, first_day, ["field_id"], how="inner", salt_by=["response_id"],
+                        materialize=True).filter(day == F.col("_first"))
     docs = loads.last_per_key(first, ["field_id"], [F.col("fetched_at"), F.col("response_id")])
     return soil.soil_profile(soil.soil_layer_values(docs, keep=()), utc_now())
 
