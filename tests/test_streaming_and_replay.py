@@ -100,3 +100,25 @@ def test_stream_dedup_across_restarts(spark, sf_mid):
     keys = ["meteo_landing_id", "meteo_location_id"]
     assert got.count() == raw.select(*keys).distinct().count()
     assert got.select(*keys).distinct().count() == got.count()
+
+
+def test_stream_vegetation_indices_across_restarts(spark, sf_small):
+    from agrolake.operators import vegetation
+
+    catalogue = T.read_source(spark, sf_small, "satellite_metadata")
+    tiles = T.read_source(spark, sf_small, "scene_tiles")
+    sidecars = T.read_source(spark, sf_small, "scene_sidecars")
+    landing = shared_folder(spark, "catalogue-landing")
+    flow = flows.Flow(spark, shared_folder(spark, "vegetation-flow"))
+    halves = catalogue.withColumn("_half", (F.col("sat_metadata_id") % 2).cast("int"))
+    for half in (0, 1):
+        halves.filter(F.col("_half") == half).drop("_half").write.mode("append").parquet(f"{landing}/catalogue")
+        stream = spark.readStream.schema(T.SATELLITE_METADATA).parquet(f"{landing}/catalogue")
+        flows.vegetation_flow(stream, tiles, sidecars, flow)
+    rows, rejects = vegetation.vegetation_indices(catalogue, tiles, sidecars, datetime(2026, 1, 1))
+    got = flow.zone.read("vegetation_indices", T.VEGETATION_INDICES).drop("vegetation_index_id", "created_on")
+    want = rows.drop("vegetation_index_id", "created_on")
+    as_text = [F.col(c).cast("string") for c in want.columns]
+    assert got.count() == want.count()
+    assert got.select(*as_text).exceptAll(want.select(*as_text)).count() == 0
+    assert flow.zone.read("vegetation_rejects", T.VEGETATION_REJECTS).count() == rejects.count()
