@@ -46,10 +46,14 @@ class Lake:
 # ---------------------------------------------------------------- replicas
 
 def replicate(source: DataFrame, zone: Zone, spec: Replica, run: Run) -> DataFrame:
-    """Append source rows whose key the replica lacks; returns the appended rows."""
+    """Append source rows whose key the replica lacks; returns the appended rows.
+
+    The anti join moves key columns only; full rows are picked by a broadcast
+    semi join when the night's new keys are few (see ``new_rows_by_keys``).
+    """
     entry = run.next_entry()
     target = zone.read(spec.name, spec.schema, before=entry)
-    new = loads.insert_if_absent(conform(source, spec.schema), target, [spec.key])
+    new = loads.new_rows_by_keys(conform(source, spec.schema), target, [spec.key])
     return zone.append(spec.name, new, spec.schema, entry)
 
 
