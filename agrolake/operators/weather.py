@@ -76,6 +76,28 @@ def latest_per_hour(hourly: DataFrame) -> DataFrame:
     )
 
 
+AGRO_MEASURES = list(AGRO_WEATHER_MEASURES.values())
+
+
+def latest_agro_per_hour(hourly: DataFrame) -> DataFrame:
+    """One soil-weather reading per (location, hour), as ``latest_per_hour`` does for weather."""
+    order = F.struct("created_on", "meteo_landing_id")
+    pick = F.max_by(F.struct(*AGRO_MEASURES, "created_on"), order).alias("v")
+    return (
+        hourly.groupBy("meteo_location_id", "meteo_time").agg(pick)
+        .select("meteo_location_id", "meteo_time", *[F.col(f"v.{c}").alias(c) for c in AGRO_MEASURES],
+                F.col("v.created_on").alias("created_on"))
+    )
+
+
+def daily_agro_summary(latest: DataFrame) -> DataFrame:
+    """Daily means of soil moisture and temperature per location from de-duplicated hours."""
+    return latest.groupBy("meteo_location_id", F.to_date("meteo_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        *[F.avg(F.col(c).cast("double")).alias(f"{c}_avg") for c in AGRO_MEASURES],
+    )
+
+
 def daily_summary(latest: DataFrame) -> DataFrame:
     """Daily statistics per location from de-duplicated hourly readings."""
     t = F.col("air_temperature").cast("double")

@@ -299,7 +299,32 @@ SELECT k.field_id, k.image_path, k.interval_to, c.sample_count, c.no_data_count,
             THEN c.no_data_count / (c.sample_count + c.no_data_count) END AS no_data_share
 FROM keys k JOIN counts c ON c.image_path = k.image_path"""
 
+DAILY_AGRO_WEATHER_BY_LOCATION_SQL = """
+WITH hours AS (
+  SELECT meteo_location_id, meteo_landing_id, created_on,
+         unnest(from_json(agro_meteo_data->'hours', '["JSON"]')) AS h
+  FROM agro_meteo_data
+), hourly AS (
+  SELECT meteo_location_id, meteo_landing_id, created_on,
+         (h->'soilMoisture'->>'sg')::DECIMAL(18,6) AS soil_moisture,
+         (h->'soilMoisture10cm'->>'sg')::DECIMAL(18,6) AS soil_moisture_10cm,
+         (h->'soilTemperature'->>'sg')::DECIMAL(18,6) AS soil_temperature,
+         (h->'soilTemperature10cm'->>'sg')::DECIMAL(18,6) AS soil_temperature_10cm,
+         CAST(substr(h->>'time', 1, 19) AS TIMESTAMP) AS meteo_time
+  FROM hours
+), latest AS (
+  SELECT * FROM hourly
+  QUALIFY row_number() OVER (PARTITION BY meteo_location_id, meteo_time
+                             ORDER BY created_on DESC, meteo_landing_id DESC) = 1
+)
+SELECT meteo_location_id, CAST(meteo_time AS DATE) AS day, count(*) AS hours,
+       avg(soil_moisture::DOUBLE) AS soil_moisture_avg, avg(soil_moisture_10cm::DOUBLE) AS soil_moisture_10cm_avg,
+       avg(soil_temperature::DOUBLE) AS soil_temperature_avg,
+       avg(soil_temperature_10cm::DOUBLE) AS soil_temperature_10cm_avg
+FROM latest GROUP BY ALL"""
+
 REFERENCE_SQL = {
+    "daily_agro_weather_by_location": DAILY_AGRO_WEATHER_BY_LOCATION_SQL,
     "scene_cloud_share": SCENE_CLOUD_SHARE_SQL,
     "field_weather_anomalies": FIELD_WEATHER_ANOMALIES_SQL,
     "growing_degree_days": GROWING_DEGREE_DAYS_SQL,

@@ -45,6 +45,13 @@ def hourly_weather_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return weather.latest_per_hour(hourly_rows(spark, source_dir))
 
 
+def daily_agro_weather_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily soil moisture and temperature means per location from de-duplicated hours."""
+    (raw,) = _src(spark, source_dir, "agro_meteo_data")
+    hourly = weather.hourly_agro_weather(raw, keep=("meteo_landing_id",))
+    return weather.daily_agro_summary(weather.latest_agro_per_hour(hourly))
+
+
 def daily_weather_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily weather per location from de-duplicated hourly readings."""
     return weather.daily_summary(hourly_weather_latest(spark, source_dir))
