@@ -34,7 +34,8 @@ def _numpy_stats(tiles):
         stats = {}
         for name, v in idx.items():
             v = v[~np.isnan(v)]
-            stats[name] = (None, None, None, None) if v.size == 0 else (v.min(), v.max(), v.mean(), v.std())
+            with np.errstate(invalid="ignore"):
+                stats[name] = (None, None, None, None) if v.size == 0 else (v.min(), v.max(), v.mean(), v.std())
         valid = int((~np.isnan(b4)).sum() + (~np.isnan(b8)).sum())
         out[path] = (stats, valid, 2 * b4.size - valid)
     return out
