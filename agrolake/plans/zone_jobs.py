@@ -2,7 +2,7 @@
 
 Each job reads its target through the zone (only entries older than the one it
 writes), computes its increment with DataFrame operators and writes one entry.
-The only values brought to the driver are marks and emptiness checks.
+The only values brought to the driver are marks, emptiness checks and row counts.
 """
 
 from __future__ import annotations
