@@ -18,6 +18,7 @@ from agrolake.operators.joins import lookup_join
 
 MEASURE_TYPE = "decimal(18,6)"
 AIR_MEASURES = list(WEATHER_MEASURES.values())
+AGRO_MEASURES = list(AGRO_WEATHER_MEASURES.values())
 # Calendar that coverage gaps are reported over by default.
 COVERAGE_START = date(2024, 1, 1)
 COVERAGE_END = date(2025, 12, 31)
@@ -59,33 +60,20 @@ def hourly_agro_weather(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     return flatten_hours(raw, "agro_meteo_data", AGRO_WEATHER_MEASURES, keep)
 
 
-def latest_per_hour(hourly: DataFrame) -> DataFrame:
+def latest_per_hour(hourly: DataFrame, measures: list[str] | None = None) -> DataFrame:
     """One reading per (location, hour) from the latest loaded document holding it.
 
     ``hourly`` carries meteo_landing_id. Latest means greatest created_on, then
     greatest landing id; remaining ties are copies of one document. Measures are
-    taken as that document has them, NULLs included. A hash aggregate with a
-    map-side partial step, so a hot location never funnels into one sort.
+    taken as that document has them, NULLs included. An aggregate (``max_by``)
+    with a map-side partial step, so a hot location never funnels into one task.
     """
+    measures = measures or AIR_MEASURES
     order = F.struct("created_on", "meteo_landing_id")
-    pick = F.max_by(F.struct(*AIR_MEASURES, "created_on"), order).alias("v")
-    return (
-        hourly.groupBy("meteo_location_id", "meteo_time").agg(pick)
-        .select("meteo_location_id", "meteo_time", *[F.col(f"v.{c}").alias(c) for c in AIR_MEASURES],
-                F.col("v.created_on").alias("created_on"))
-    )
-
-
-AGRO_MEASURES = list(AGRO_WEATHER_MEASURES.values())
-
-
-def latest_agro_per_hour(hourly: DataFrame) -> DataFrame:
-    """One soil-weather reading per (location, hour), as ``latest_per_hour`` does for weather."""
-    order = F.struct("created_on", "meteo_landing_id")
-    pick = F.max_by(F.struct(*AGRO_MEASURES, "created_on"), order).alias("v")
+    pick = F.max_by(F.struct(*measures, "created_on"), order).alias("v")
     return (
         hourly.groupBy("meteo_location_id", "meteo_time").agg(pick)
-        .select("meteo_location_id", "meteo_time", *[F.col(f"v.{c}").alias(c) for c in AGRO_MEASURES],
+        .select("meteo_location_id", "meteo_time", *[F.col(f"v.{c}").alias(c) for c in measures],
                 F.col("v.created_on").alias("created_on"))
     )
 

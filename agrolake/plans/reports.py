@@ -49,7 +49,7 @@ def daily_agro_weather_by_location(spark: SparkSession, source_dir: str) -> Data
     """Daily soil moisture and temperature means per location from de-duplicated hours."""
     (raw,) = _src(spark, source_dir, "agro_meteo_data")
     hourly = weather.hourly_agro_weather(raw, keep=("meteo_landing_id",))
-    return weather.daily_agro_summary(weather.latest_agro_per_hour(hourly))
+    return weather.daily_agro_summary(weather.latest_per_hour(hourly, weather.AGRO_MEASURES))
 
 
 def daily_weather_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
