@@ -1,0 +1,31 @@
+"""The salted lookup join returns what the broadcast one returns, hot keys included."""
+
+from __future__ import annotations
+
+import pytest
+
+from agrolake.operators.joins import lookup_join
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_equals_broadcast(spark, how):
+    # Fact rows made up for the test: one key holds most rows, some keys are missing or NULL.
+    facts = spark.createDataFrame(
+        [(i, 7 if i % 3 else (i % 11), f"r{i}") for i in range(3000)] + [(5000, None, "n")],
+        "task_id bigint, field_id bigint, note string")
+    lookup = spark.createDataFrame([(7, "hot"), (1, "a"), (2, "b"), (4, "c")], "field_id bigint, name string")
+    broadcast = lookup_join(facts, lookup, ["field_id"], how=how, salt_by=["task_id"])
+    salted = lookup_join(facts, lookup, ["field_id"], how=how, salt_by=["task_id"], broadcast_max_rows=0,
+                         buckets=8)
+    assert sorted(broadcast.columns) == sorted(salted.columns)
+    cols = sorted(broadcast.columns)
+    assert broadcast.select(*cols).exceptAll(salted.select(*cols)).count() == 0
+    assert salted.select(*cols).exceptAll(broadcast.select(*cols)).count() == 0
+    assert broadcast.count() == salted.count()
+
+
+def test_materialized_lookup_is_equal(spark):
+    facts = spark.createDataFrame([(i, i % 5) for i in range(100)], "id bigint, k bigint")
+    lookup = spark.createDataFrame([(k, k * 10) for k in range(5)], "k bigint, v bigint").groupBy("k").sum("v")
+    joined = lookup_join(facts, lookup, ["k"], how="inner", materialize=True)
+    assert joined.count() == 100
