@@ -198,7 +198,15 @@ def text_likelihoods(docs: DataFrame) -> DataFrame:
     base = np.log10(tokens + distinct + 1)
     # Each class keeps room for one word that training never met.
     class_base = np.log10(by_class + 1)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
+    # Numbers of words per sixteenth of a doubling of their count show which counts are frequent.
+    step = F.floor(F.log2(F.col("n") + 0.0) * 16).alias("step")
+    least, found = float("inf"), 0
+    for row in counts.groupBy(step).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect():
+        found += row["words"]
+        if found > FREQUENT_WORDS:
+            break
+        least = row["step"]
+    frequent = counts.where(step >= least)
     known = {bytes(r["word"]): r["c"] for r in frequent.collect()}
     sent = docs.sparkSession.sparkContext.broadcast(known)
 
