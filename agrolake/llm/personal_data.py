@@ -89,7 +89,7 @@ def features(span: Column) -> list[Column]:
         cue = cue | ((span["kind"] == KINDS.index(kind)) & span["before"].rlike(pattern))
     return [
         *[span["kind"] == i for i in range(len(KINDS))],
-        span["before"].rlike(r"[\w@]$"), span["after"].rlike(r"[\w@]"), span["before"].rlike(r"[0-9][\x20.-]$"), cue,
+        span["before"].rlike(r"[\w@]$"), span["after"].rlike(r"[\w@]"), cue,
         value.startswith("+"), value.contains("("), value.rlike(r"[\x20-]"), value.rlike(r"@[\w-]+\."), number == 16,
         number.between(12, 19) & F.call_function("luhn_check", digits(value)), number.between(9, 15),
         F.forall(F.split(value, r"\."), lambda p: F.coalesce(p.try_cast("int") <= 255, F.lit(False))),
@@ -106,7 +106,7 @@ def accepted_patterns(proposals: DataFrame) -> list[int]:
 
     With fewer than two kinds of outcome to learn from, those with a majority of certain spans.
     """
-    bits = 16
+    bits = 15  # as many as features
     rows = proposals.groupBy("learns", "pattern", "certain").agg(F.count("*").cast("double").alias("n"))
     rows = rows.withColumns({f"f{i}": F.shiftright("pattern", i).bitwiseAND(F.lit(1)) for i in range(bits)})
     rows = stored(VectorAssembler(inputCols=[f"f{i}" for i in range(bits)], outputCol="features").transform(rows).select(
