@@ -69,7 +69,7 @@ def test_windows_hold_every_id_once(spark):
 
 def test_plan_uses_up_any_histogram():
     random = np.random.default_rng(2)
-    for hot in (0, 400, 1100):
+    for hot in (0, 300, 1100):
         histogram = np.bincount(random.integers(1, 2048, 5000), minlength=2049)
         histogram[hot] += 2500 * (hot > 0)
         used, windows = np.zeros(2049, int), 0

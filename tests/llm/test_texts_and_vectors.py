@@ -38,7 +38,7 @@ def test_personal_data_spans(spark):
     text = "é write to a.b@mail.example.com or +1 (212) 555-0147, host 10.2.300.4 or 10.2.30.4, card 4111 1111 1111 1111."
     near = "cards 4111111111111111 4111111111111111 here"
     docs = spark.createDataFrame([(1, text, 0), (2, None, 0), (3, near, 0)] + [
-        (i, f"my card 4111111111111111, order {i}123456789012 done", 0) for i in range(10, 60)], "doc_id long, text string, spans int")
+        (i, f"{'my card' if i % 2 else 'it is'} 4111111111111111, order {i}123456789012 done", 0) for i in range(10, 60)], "doc_id long, text string, spans int")
     plain = docs.drop("spans")
     found = {r["doc_id"]: r for r in personal_data.find_spans(plain).collect()}
     certain = [text[s["start"]:s["end"]] for s in found[1]["certain"]]
