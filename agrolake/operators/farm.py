@@ -86,3 +86,22 @@ def weekly_task_workload(tasks: DataFrame, operations: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("task_count"),
         F.sum("total_quantity").alias("total_quantity_sum"),
     )
+
+
+def task_quantity_per_hectare(tasks: DataFrame, fields: DataFrame) -> DataFrame:
+    """Quantity, area of the treated fields and their ratio per crop, season and measurement unit.
+
+    Tasks without a quantity or a field of positive area are only counted. Tasks are summed
+    per field before the join, so a field with many tasks brings its area once and no skew.
+    """
+    keys = ["crop_id", "season_id", "measurement_unit_id"]
+    per_field = tasks.groupBy(*keys, "field_id").agg(
+        F.sum("total_quantity").alias("quantity"), F.count("total_quantity").alias("counted"), F.count("*").alias("tasks"))
+    joined = per_field.join(fields.filter("area_ha > 0").select("field_id", "area_ha"), "field_id", "left")
+    counts = F.col("area_ha").isNotNull() & (F.col("counted") > 0)
+    total = F.sum(F.when(counts, F.col("quantity"))).cast("decimal(22,3)")
+    area = F.sum(F.when(counts, F.col("area_ha")))
+    return joined.groupBy(*keys).agg(
+        total.alias("total_quantity_sum"), area.alias("area_ha_sum"),
+        (total.cast("double") / area.cast("double")).alias("quantity_per_ha"),
+        F.sum(F.col("tasks") - F.when(counts, F.col("counted")).otherwise(0)).alias("left_out_count"))

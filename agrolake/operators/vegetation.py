@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from agrolake.functions.indices import band, ndvi, no_nan, savi, wdrvi
 from agrolake.functions.load_columns import load_id, loaded_at
 from agrolake.operators.joins import checkpointed, lookup_join
-from agrolake.operators.partitioning import spread
 from agrolake.operators.scenes import image_paths, scene_time_ranges
 
 INDICES = ("ndvi", "savi", "wdrvi")
@@ -32,7 +31,7 @@ def pixels(tiles: DataFrame, *keep: str) -> DataFrame:
     a NULL cell (or a position past the end of a shorter band) reads as NaN.
     """
     pos = F.explode(F.when(F.size("b4") > 0, F.sequence(F.lit(1), F.size("b4")))).alias("_pos")
-    px = spread(tiles).select(*keep, "b4", "b8", pos)
+    px = tiles.select(*keep, "b4", "b8", pos)
     return px.select(*keep, (F.col("_pos") - 1).alias("pixel_index"),
                      band(F.try_element_at("b4", F.col("_pos"))).alias("b4"),
                      band(F.try_element_at("b8", F.col("_pos"))).alias("b8"))
@@ -98,6 +97,12 @@ def scene_statistics(tiles: DataFrame) -> DataFrame:
     return values.groupBy("image_path").agg(*aggs)
 
 
+def with_statistics(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
+    """``scenes`` with their image's statistics; an image without pixels has NULL ones and zero counts."""
+    joined = scenes.join(scene_statistics(tiles), "image_path", "left")
+    return joined.fillna(0, ["sample_count", "no_data_count"])
+
+
 STAT_COLUMNS = [f"indices_{i}_{s}" for i in INDICES for s in ("min", "max", "mean", "stdev")]
 
 
@@ -139,7 +144,7 @@ def vegetation_indices(catalogue: DataFrame, tiles: DataFrame, sidecars: DataFra
     if checked is None:
         checked = scene_checks(catalogue, tiles, sidecars)
     ok = checked.filter(F.col("reason").isNull())
-    rows = ok.join(scene_statistics(tiles), "image_path", "inner").select(
+    rows = with_statistics(ok, tiles).select(
         load_id(run_ts, F.col("sat_metadata_id")).alias("vegetation_index_id"),
         "field_id", "interval_from", "interval_to", *STAT_COLUMNS,
         "sample_count", "no_data_count",
@@ -170,7 +175,7 @@ def processed_scene_keys(catalogue: DataFrame, tiles: DataFrame, sidecars: DataF
 def processed_scenes(catalogue: DataFrame, tiles: DataFrame, sidecars: DataFrame) -> DataFrame:
     """Distinct processed (field, image) scenes with their index statistics."""
     keys = processed_scene_keys(catalogue, tiles, sidecars)
-    return keys.join(scene_statistics(tiles), "image_path", "inner").select(
+    return with_statistics(keys, tiles).select(
         "field_id", "image_path", "interval_from", "interval_to", *STAT_COLUMNS, "sample_count", "no_data_count")
 
 
@@ -278,3 +283,18 @@ def scene_cloud_share(scene_keys: DataFrame, tiles: DataFrame) -> DataFrame:
     return scene_keys.join(counts, "image_path", "inner").select(
         "field_id", "image_path", "interval_to", "sample_count", "no_data_count",
         F.when(total > 0, F.col("no_data_count") / total).alias("no_data_share"))
+
+
+def season_ndvi_peak(scenes: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Per field and season the scene of that calendar year with the highest finite NDVI mean.
+
+    Ties go to the earliest scene, then to the smallest image path. Fields and seasons
+    without such a scene have no row.
+    """
+    mean = F.col("indices_ndvi_mean")
+    finite = scenes.filter(mean.isNotNull() & ~F.isnan(mean) & (F.abs(mean) < float("inf")))
+    dated = finite.join(seasons, F.year("interval_to") == F.col("season"))
+    best = F.min_by(F.struct("image_path", F.to_date("interval_to").alias("peak_date"), mean.alias("ndvi_mean")),
+                    F.struct(-mean, "interval_to", "image_path"))
+    return dated.groupBy("field_id", "season_id", "season").agg(best.alias("peak")).select(
+        "field_id", "season_id", "season", "peak.image_path", "peak.peak_date", "peak.ndvi_mean")

@@ -54,11 +54,10 @@ OTHER_DIMENSIONS = [
 ]
 
 
-def dimension_schema(key: str, label: str) -> StructType:
-    return T.schema(f"{key} bigint, {label} string")
+# The two dimensions that have a table of their own; the others share the lookup table.
+OWN_TABLES = {"agents": T.AGENTS, "seasons": T.SEASONS}
 
-
-OTHER_REPLICAS = [Replica(name, name, key, dimension_schema(key, label))
+OTHER_REPLICAS = [Replica(name, name, key, OWN_TABLES.get(name) or T.schema(f"{key} bigint, {label} string"))
                   for name, key, label in OTHER_DIMENSIONS]
 
 # Nightly replica load order of the tables the farm database exports.

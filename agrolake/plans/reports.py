@@ -13,6 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from agrolake.functions.documents import WEATHER_MEASURES, parse_hours
 from agrolake.functions.load_columns import load_id, loaded_at, wall_clock
 from agrolake.functions.paths import rewrite_zone_path
 from agrolake.operators import farm, loads, scenes, soil, vegetation, weather
@@ -365,6 +366,19 @@ def stage_meteo_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stage_snapshot(spark, source_dir, "meteo_locations", "meteo_locations")
 
 
+# ---------------------------------------------------------------- seasons
+
+def season_ndvi_peak(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per field and season the scene with the highest mean NDVI, to compare crops' development across seasons."""
+    (seasons,) = _src(spark, source_dir, "seasons")
+    return vegetation.season_ndvi_peak(processed_scenes(spark, source_dir), seasons)
+
+
+def task_quantity_per_hectare(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applied quantity per hectare of treated fields, per crop, season and measurement unit."""
+    return farm.task_quantity_per_hectare(*_src(spark, source_dir, "field_tasks", "farm_fields"))
+
+
 # ---------------------------------------------------------------- replays
 
 # Days replayed by the daily flattening replay, and its run clock.
@@ -389,7 +403,9 @@ def daily_replay_hourly_weather(spark: SparkSession, source_dir: str) -> DataFra
                       F.to_date("created_on")).otherwise(F.date_add(F.to_date("created_on"), 1))
     rows = raw.withColumn("_d0", F.greatest(seen_day, F.lit(REPLAY_FIRST_DAY)))
     rows = rows.filter(F.col("_d0") <= F.lit(REPLAY_LAST_DAY))
-    per_day = rows.groupBy("_d0").agg(F.max("created_on").alias("_latest"))
+    # Documents without hours never reach the table, so they set no mark.
+    hours = parse_hours(F.col("meteo_data"), WEATHER_MEASURES).getField("hours")
+    per_day = rows.filter(F.size(hours) > 0).groupBy("_d0").agg(F.max("created_on").alias("_latest"))
     calendar = per_day.select(F.col("_d0").alias("_day"), "_latest")
     w = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     marks = calendar.select("_day", F.coalesce(F.to_date(F.max("_latest").over(w)),

@@ -36,6 +36,20 @@ def replicate_farm_database(sources: dict[str, DataFrame], zone: Zone, run: Run,
     return appended
 
 
+def dimension_sources(src: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The seven further farm dimensions: agents and seasons as they are, the others out of the shared lookup table.
+
+    A lookup row belongs to the dimension whose id it fills; of a repeated id the row
+    with the smallest lookup_id counts.
+    """
+    found = {name: src[name] for name in catalog.OWN_TABLES}
+    for name, key, label in catalog.OTHER_DIMENSIONS:
+        if name not in found:
+            found[name] = src["farm_lookups"].filter(F.col(key).isNotNull()).groupBy(key).agg(
+                F.min(F.struct("lookup_id", "lookup_name")).getField("lookup_name").alias(label))
+    return found
+
+
 def farm_to_staging(lake: Lake, run: Run) -> list[tuple[str, str, int]]:
     """Thirteen snapshots by full refresh, then four increments by mark, one by one."""
     done = []
@@ -65,7 +79,9 @@ def run_zone_day(src: dict[str, DataFrame], lake: Lake, run: Run) -> list[tuple[
     warehouse staging; 20:00 landing purge, only after promotion succeeded.
     Re-running a day with the same ``run`` clock rewrites that day's entries.
     """
-    report = [("replicate", t, n) for t, n in replicate_farm_database(src, lake.exploration, run)]
+    replicated = replicate_farm_database(src, lake.exploration, run)
+    replicated += replicate_farm_database(dimension_sources(src), lake.exploration, run, catalog.OTHER_REPLICAS)
+    report = [("replicate", t, n) for t, n in replicated]
 
     landing_soil = zone_jobs.upsert_soil_landing(src["soil_responses"], lake.landing, run)
     landing_meteo = lake.landing.append("meteo_data", src["meteo_data"], T.RAW_METEO, run.next_entry())
@@ -78,8 +94,11 @@ def run_zone_day(src: dict[str, DataFrame], lake: Lake, run: Run) -> list[tuple[
 
     raw_soil = zone_jobs.promote(landing_soil, lake.raw, "soil_data", ["field_id"], T.RAW_SOIL, run)
     keys = ["meteo_landing_id", "meteo_location_id"]
-    raw_meteo = zone_jobs.promote(landing_meteo, lake.raw, "meteo_data", keys, T.RAW_METEO, run, True)
-    raw_agro = zone_jobs.promote(landing_agro, lake.raw, "agro_meteo_data", keys, T.RAW_AGRO_METEO, run, True)
+    # All that has landed, so that what a stopped run left behind is promoted before the purge.
+    waiting_meteo = lake.landing.read("meteo_data", T.RAW_METEO)
+    waiting_agro = lake.landing.read("agro_meteo_data", T.RAW_AGRO_METEO)
+    raw_meteo = zone_jobs.promote(waiting_meteo, lake.raw, "meteo_data", keys, T.RAW_METEO, run, True)
+    raw_agro = zone_jobs.promote(waiting_agro, lake.raw, "agro_meteo_data", keys, T.RAW_AGRO_METEO, run, True)
     report += [("promote", "soil_data", raw_soil.count()), ("promote", "meteo_data", raw_meteo.count()),
                ("promote", "agro_meteo_data", raw_agro.count())]
 
@@ -115,6 +134,7 @@ def farm_to_staging_run(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lake(spark, shared_folder(spark, "farm_to_staging_run"))
     run = Run()
     replicate_farm_database(src, lake.exploration, run)
+    replicate_farm_database(dimension_sources(src), lake.exploration, run, catalog.OTHER_REPLICAS)
     zone_jobs.load_soil_profile(src["soil_responses"], lake.exploration, run)
     zone_jobs.load_hourly(src["meteo_data"], lake.exploration, "hourly_meteo_data", run)
     zone_jobs.load_hourly(src["agro_meteo_data"], lake.exploration, "hourly_agro_meteo_data", run)
@@ -128,9 +148,9 @@ def satellite_chain(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
     lake = Lake(spark, shared_folder(spark, "satellite_chain"))
     run = Run()
-    landing = lake.landing.append("satellite_metadata", src["satellite_metadata"], T.SATELLITE_METADATA,
-                                  run.next_entry())
-    raw_cat = zone_jobs.promote_scene_catalogue(landing, lake.raw, run)
+    lake.landing.append("satellite_metadata", src["satellite_metadata"], T.SATELLITE_METADATA, run.next_entry())
+    waiting = lake.landing.read("satellite_metadata", T.SATELLITE_METADATA)
+    raw_cat = zone_jobs.promote_scene_catalogue(waiting, lake.raw, run)
     images = zone_jobs.archive_scene_files(src["scene_tiles"], lake.raw, "scene_images", "image_path",
                                            T.RAW_SCENE_IMAGES, run)
     files = zone_jobs.archive_scene_files(src["scene_sidecars"], lake.raw, "scene_files", "meta_path",

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from agrolake.functions.load_columns import load_id, loaded_at
 from agrolake.functions.paths import rewrite_zone_path
 from agrolake.operators import loads, scenes, soil, vegetation, weather
-from agrolake.operators.joins import BROADCAST_MAX_ROWS, checkpointed
+from agrolake.operators.joins import checkpointed
 from agrolake.plans.catalog import Increment, Replica, Snapshot
 from agrolake.sources import tables as T
 from agrolake.sources.tables import conform
@@ -240,8 +240,8 @@ def compute_vegetation_indices(catalogue: DataFrame, tiles: DataFrame, sidecars:
     processing time of the new rows and the clock compared with load times.
     The per-row checks (small: one row per picked catalogue row) are
     materialised once and feed both writes; on an incremental run, tiles are
-    narrowed to the images to process when that list is small enough to
-    broadcast (a first run processes every catalogued image anyway).
+    narrowed to the images to process (a first run processes every catalogued
+    image anyway).
     """
     entry = run.next_entry()
     index = zone.read("vegetation_indices", T.VEGETATION_INDICES, before=entry)
@@ -249,8 +249,8 @@ def compute_vegetation_indices(catalogue: DataFrame, tiles: DataFrame, sidecars:
     picked = scenes.unprocessed_scenes(catalogue, mark)
     checked = checkpointed(vegetation.scene_checks(picked, tiles, sidecars))
     wanted = checked.filter(F.col("reason").isNull()).select("image_path").distinct()
-    if mark != EARLIEST and wanted.count() <= BROADCAST_MAX_ROWS:
-        tiles = tiles.join(F.broadcast(wanted), "image_path", "left_semi")
+    if mark != EARLIEST:
+        tiles = tiles.join(wanted, "image_path", "left_semi")
     rows, rejects = vegetation.vegetation_indices(picked, tiles, sidecars, run.run_ts, checked=checked)
     written = zone.append("vegetation_indices", rows, T.VEGETATION_INDICES, entry)
     rejected = zone.append("vegetation_rejects", rejects, T.VEGETATION_REJECTS, run.next_entry())

@@ -145,6 +145,12 @@ VEGETATION_REJECTS = schema(
 )
 ENRICHMENT_REJECTS = schema("feed string, entity_id bigint, point_text string")
 
+FARM_LOOKUPS = schema(
+    "lookup_id bigint, agent_type_id bigint, agro_organization_id bigint, agrotechnical_operation_group_id bigint, "
+    "measurement_unit_id bigint, production_type_id bigint, lookup_name string")
+AGENTS = schema("agent_id bigint, agent_type_id bigint, agent_name string")
+SEASONS = schema("season_id bigint, season int, season_label string")
+
 SOURCE_SCHEMAS: dict[str, StructType] = {
     "crops": CROPS,
     "varieties": VARIETIES,
@@ -158,6 +164,9 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "satellite_metadata": SATELLITE_METADATA,
     "scene_tiles": SCENE_TILES,
     "scene_sidecars": SCENE_SIDECARS,
+    "farm_lookups": FARM_LOOKUPS,
+    "agents": AGENTS,
+    "seasons": SEASONS,
 }
 
 

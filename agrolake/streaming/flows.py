@@ -115,7 +115,8 @@ def vegetation_flow(stream: DataFrame, tiles: DataFrame, sidecars: DataFrame, fl
     """Index rows and rejects for each batch of catalogue rows, against the files present."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         entry = batch_entry(batch_id)
-        rows, rejects = vegetation.vegetation_indices(batch, tiles, sidecars, utc_now())
+        wanted = tiles.join(batch.select("image_path").distinct(), "image_path", "left_semi")
+        rows, rejects = vegetation.vegetation_indices(batch, wanted, sidecars, utc_now())
         flow.zone.append("vegetation_indices", rows, T.VEGETATION_INDICES, entry)
         flow.zone.append("vegetation_rejects", rejects, T.VEGETATION_REJECTS, entry)
     drain(stream, handle, f"{flow.checkpoint}/vegetation_indices")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime, time, timedelta
 
 import pandas as pd
@@ -49,14 +50,19 @@ def _replay_by_day(docs: pd.DataFrame) -> pd.DataFrame:
         new = seen[seen.created_on.dt.date > mark]
         if len(new):
             entered.append(new)
-            top = new.created_on.max()
+            # Only documents with hours reach the table whose latest load time is the mark.
+            top = new.created_on[new.has_hours].max()
+            if pd.isna(top):
+                day += timedelta(days=1)
+                continue
             target_max = top if target_max is None else max(target_max, top)
         day += timedelta(days=1)
     return pd.concat(entered)
 
 
 def test_daily_replay_equals_day_by_day(spark, sf_mid):
-    docs = pd.read_parquet(f"{sf_mid}/meteo_data.parquet", columns=["meteo_landing_id", "created_on"])
+    docs = pd.read_parquet(f"{sf_mid}/meteo_data.parquet", columns=["meteo_landing_id", "created_on", "meteo_data"])
+    docs["has_hours"] = [bool(json.loads(d).get("hours")) for d in docs.pop("meteo_data")]
     want = _replay_by_day(docs)
     got = reports.daily_replay_hourly_weather(spark, sf_mid)
     raw = T.read_source(spark, sf_mid, "meteo_data")
