@@ -134,9 +134,10 @@ def _overlaps(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
-def find_spans(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text and others) with ``certain`` and ``spans``: arrays of (start, end, kind, ...), in order.
+def find_spans(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every row of ``docs`` as ``doc``, with its ``certain`` spans and all its ``spans``, in order.
 
+    ``doc`` holds the columns named by ``keep``, or all. A span is (start, end, kind, ...).
     ``spans`` has the certain ones and the accepted proposals that overlap none of them; of
     proposals that overlap each other the first stays. Null and empty texts have none.
     """
@@ -149,11 +150,12 @@ def find_spans(docs: DataFrame) -> DataFrame:
     by_place = lambda spans: F.array_sort(spans, lambda a, b: F.when(
         F.struct(a["start"], a["kind"], a["end"]) < F.struct(b["start"], b["kind"], b["end"]), -1).when(
         F.struct(a["start"], a["kind"], a["end"]) > F.struct(b["start"], b["kind"], b["end"]), 1).otherwise(0))
-    found = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                               by_place(F.filter(strict, valid)).alias("certain"), by_place(broad).alias("proposed"))
-                   .where(F.size("certain") + F.size("proposed") > 0)
-                   .dropDuplicates(["doc_id", "text_hash"]), "proposals")
-    proposals = found.select((hash_share(F.col("doc_id"), 4) != 0).alias("learns"), "certain", F.explode("proposed").alias("p"))
+    # Each row is written beside its proposals, so that no join has to bring them together again.
+    found = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("doc"),
+                               (hash_share(F.col("doc_id"), 4) != 0).alias("learns"),
+                               by_place(F.filter(strict, valid)).alias("certain"), by_place(broad).alias("proposed")),
+                   "proposals")
+    proposals = found.select("learns", "certain", F.explode("proposed").alias("p"))
     agrees = F.exists("certain", lambda c: (c["kind"] == F.col("p.kind")) & (c["start"] == F.col("p.start"))
                       & (c["end"] == F.col("p.end")))
     accepted = accepted_patterns(proposals.select("learns", pattern(F.col("p")).alias("pattern"), agrees.alias("certain")))
@@ -162,11 +164,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
         "certain", lambda c: _overlaps(c, p)))
     added = F.aggregate(free, nothing, lambda kept, p: F.when(F.exists(kept, lambda k: _overlaps(k, p)), kept).otherwise(
         F.concat(kept, F.array(p))))
-    spans = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "certain",
-                         by_place(F.concat("certain", added)).alias("spans"))
-    hashed = docs.withColumn("_own", F.xxhash64("text"))  # a column, so that the join needs no text
-    joined = hashed.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_hash")), "left")
-    return joined.select(*docs.columns, F.coalesce("certain", nothing).alias("certain"), F.coalesce("spans", nothing).alias("spans"))
+    return found.select("doc", "certain", by_place(F.concat("certain", added)).alias("spans"))
 
 
 def listed(spans: Column) -> Column:
@@ -180,21 +178,20 @@ def redact(docs: DataFrame) -> DataFrame:
     kinds = F.array(*map(F.lit, KINDS))
 
     def cut(done: Column, span: Column) -> Column:
-        plain = F.substring("text", done["at"] + 1, span["start"] - done["at"])
+        plain = F.substring("doc.text", done["at"] + 1, span["start"] - done["at"])
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(
             done["parts"], F.array(plain, F.concat(F.lit("["), F.get(kinds, span["kind"]), F.lit("]")))).alias("parts"))
 
     first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring("text", done["at"] + 1, F.length("text")))
-    found = find_spans(docs)
-    text = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.aggregate("spans", first, cut, rest))
-    return found.withColumn("text", text).select(docs.columns)
+    rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring("doc.text", done["at"] + 1, F.length("doc.text")))
+    text = F.when(F.size("spans") == 0, F.col("doc.text")).otherwise(F.aggregate("spans", first, cut, rest))
+    return find_spans(docs).select([text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def private_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data of every document: counts per kind, a digest of the certain spans and all spans."""
-    found = find_spans(documents(spark, sf_dir).select("doc_id", "text"))
+    found = find_spans(documents(spark, sf_dir), keep=["doc_id"])
     count = lambda i: F.size(F.filter("certain", lambda s: s["kind"] == i)).cast("long")
-    return found.select("doc_id", *[count(i).alias(f"n_{k}") for i, k in enumerate(KINDS)],
+    return found.select("doc.doc_id", *[count(i).alias(f"n_{k}") for i, k in enumerate(KINDS)],
                         F.sha2(listed(F.col("certain")).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))

@@ -39,12 +39,12 @@ def test_personal_data_spans(spark):
     near = "cards 4111111111111111 4111111111111111 here"
     docs = spark.createDataFrame([(1, text, 0), (2, None, 0), (3, near, 0)] + [
         (i, f"{'my card' if i % 2 else 'it is'} 4111111111111111, order {i}123456789012 done", 0) for i in range(10, 60)], "doc_id long, text string, spans int")
-    plain = docs.drop("spans")
-    found = {r["doc_id"]: r for r in personal_data.find_spans(plain).collect()}
+    found = {r["doc"]["doc_id"]: r for r in personal_data.find_spans(docs).collect()}
     certain = [text[s["start"]:s["end"]] for s in found[1]["certain"]]
     assert certain == ["a.b@mail.example.com", "+1 (212) 555-0147", "10.2.30.4", "4111 1111 1111 1111"]
     assert found[2]["spans"] == [] and found[3]["certain"] == [] and len(found[3]["spans"]) == 2
-    clean = {r["doc_id"]: r["text"] for r in personal_data.redact(plain).collect()}
+    assert personal_data.redact(docs).columns == ["doc_id", "text", "spans"]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redact(docs).collect()}
     assert clean[1] == "é write to [email] or [phone], host 10.2.300.4 or [ip], card [card]."
     assert clean[2] is None and clean[3] == "cards [card] [card] here"
 
