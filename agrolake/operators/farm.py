@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrolake.operators.joins import lookup_join
 
 
 def field_task_totals(tasks: DataFrame) -> DataFrame:
@@ -20,7 +19,7 @@ def field_task_totals(tasks: DataFrame) -> DataFrame:
 def _variety_checks(tasks: DataFrame, varieties: DataFrame) -> DataFrame:
     """Tasks with flags for an unknown variety and a variety of another crop."""
     v = varieties.select("variety_id", F.col("crop_id").alias("_variety_crop"), F.lit(True).alias("_known"))
-    joined = lookup_join(tasks, v, ["variety_id"], how="left", salt_by=["field_task_id"])
+    joined = tasks.join(v, ["variety_id"], "left")
     named = F.col("variety_id").isNotNull()
     known = F.coalesce(F.col("_known"), F.lit(False))
     return joined.withColumn("unknown_variety", named & ~known) \
@@ -37,7 +36,7 @@ def crop_season_inputs(tasks: DataFrame, crops: DataFrame, varieties: DataFrame)
         F.count(F.when(F.col("unknown_variety"), 1)).alias("unknown_variety_count"),
         F.count(F.when(F.col("variety_mismatch"), 1)).alias("variety_mismatch_count"),
     )
-    return lookup_join(totals, crops.select("crop_id", "crop_name"), ["crop_id"], how="left").select(
+    return totals.join(crops.select("crop_id", "crop_name"), ["crop_id"], "left").select(
         "crop_id", "season_id", "crop_name", "task_count", "total_quantity_sum",
         "unknown_variety_count", "variety_mismatch_count")
 
@@ -61,8 +60,8 @@ def task_reference_check(tasks: DataFrame, fields: DataFrame, operations: DataFr
     t = tasks.select("field_task_id", "field_id", "agrotechnical_operation_id", "variety_id", "crop_id")
     f = fields.select("field_id").distinct().withColumn("_field", F.lit(True))
     o = operations.select("agrotechnical_operation_id").distinct().withColumn("_operation", F.lit(True))
-    j = lookup_join(t, f, ["field_id"], how="left", salt_by=["field_task_id"])
-    j = lookup_join(j, o, ["agrotechnical_operation_id"], how="left", salt_by=["field_task_id"])
+    j = t.join(f, ["field_id"], "left")
+    j = j.join(o, ["agrotechnical_operation_id"], "left")
     j = _variety_checks(j, varieties)
     missing_field = F.col("field_id").isNotNull() & F.col("_field").isNull()
     missing_operation = F.col("agrotechnical_operation_id").isNotNull() & F.col("_operation").isNull()
@@ -80,7 +79,7 @@ def weekly_task_workload(tasks: DataFrame, operations: DataFrame) -> DataFrame:
     """Tasks and quantities per week (Monday on or before the due date) and operation group."""
     o = operations.select("agrotechnical_operation_id", "agrotechnical_operation_group_id")
     t = tasks.select("field_task_id", "agrotechnical_operation_id", "due_date", "total_quantity")
-    j = lookup_join(t, o, ["agrotechnical_operation_id"], how="left", salt_by=["field_task_id"])
+    j = t.join(o, ["agrotechnical_operation_id"], "left")
     week = F.date_sub(F.col("due_date"), (F.dayofweek("due_date") + 5) % 7)
     return j.groupBy(week.alias("week_start"), "agrotechnical_operation_group_id").agg(
         F.count(F.lit(1)).alias("task_count"),

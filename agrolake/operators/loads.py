@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agrolake.functions.load_columns import wall_clock
+from agrolake.sources.zones import stored
 
 # Marks used when a target table holds no load time yet.
 DEFAULT_MARK_TS = datetime(1970, 1, 1)
@@ -28,26 +29,20 @@ def insert_if_absent(source: DataFrame, target: DataFrame, keys: list[str]) -> D
     return source.join(target.select(*keys), on=keys, how="left_anti")
 
 
-def new_rows_by_keys(source: DataFrame, target: DataFrame, keys: list[str],
-                     broadcast_max_rows: int = 1_000_000) -> DataFrame:
-    """Same rows as ``insert_if_absent``, shuffling key columns rather than whole rows.
+def new_rows_by_keys(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
+    """Same rows as ``insert_if_absent``, comparing key columns rather than whole rows.
 
-    The anti join runs on the key columns alone; when the new keys (checked
-    count, checkpointed) fit under the broadcast bound, the full source rows are
-    picked with a broadcast semi join, so a nightly load whose increment is
-    small never shuffles the wide source rows. Rows with a NULL key always pass.
+    The anti join runs on the key columns alone and its new keys are stored. The full
+    source rows are then picked by a semi join, which Spark plans by the stored keys'
+    size: few keys are broadcast and the wide rows stay where they are. Rows with a
+    NULL key always pass.
     """
-    from agrolake.operators.joins import checkpointed
-
-    new_keys = checkpointed(source.select(*keys).join(target.select(*keys), on=keys, how="left_anti")
-                            .dropna(how="any").distinct())
-    if new_keys.count() > broadcast_max_rows:
-        return insert_if_absent(source, target, keys)
+    new_keys = stored(source.select(*keys).join(target.select(*keys), on=keys, how="left_anti")
+                      .dropna(how="any").distinct(), "new-keys")
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
-    picked = source.join(F.broadcast(new_keys), on=keys, how="left_semi")
-    return picked.unionByName(source.filter(null_key))
+    return source.join(new_keys, on=keys, how="left_semi").unionByName(source.filter(null_key))
 
 
 def _pick_per_key(df: DataFrame, keys: list[str], order: list[Column], pick) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from agrolake.functions.indices import band, ndvi, no_nan, savi, wdrvi
 from agrolake.functions.load_columns import load_id, loaded_at
-from agrolake.operators.joins import checkpointed, lookup_join
 from agrolake.operators.scenes import image_paths, scene_time_ranges
+from agrolake.sources.zones import stored
 
 INDICES = ("ndvi", "savi", "wdrvi")
 
@@ -194,8 +194,8 @@ def field_vegetation_timeline(scenes: DataFrame, partitions: int | None = None)
     n = partitions or int(scenes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = scenes.select(*order, F.col("indices_ndvi_mean").alias("ndvi_mean"))
     # Range bounds come from a sample, so the partition of each row is fixed once
-    # (checkpointed) and both uses below read the same assignment.
-    ranged = checkpointed(rows.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
+    # (stored) and both uses below read the same assignment.
+    ranged = stored(rows.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()), "ranges")
     w = Window.partitionBy("_part").orderBy(*order)
     local = (ranged.withColumn("_prev_field", F.lag("field_id").over(w))
              .withColumn("_prev_mean", F.lag("ndvi_mean").over(w))
@@ -259,8 +259,7 @@ def field_ndvi_quartiles(scenes: DataFrame, tiles: DataFrame, accuracy: int = 10
     """
     s = scenes.select("image_path", "field_id", F.year("interval_to").alias("year"))
     t = tiles.select("image_path", "tile_index", "b4", "b8")
-    matched = lookup_join(t, s, ["image_path"], how="inner", salt_by=["image_path", "tile_index"],
-                          materialize=True)
+    matched = t.join(s, "image_path")
     px = pixels(matched, "field_id", "year")
     v = ndvi(F.col("b4"), F.col("b8"))
     px = px.select("field_id", "year", v.alias("ndvi")).filter(

@@ -14,7 +14,6 @@ from agrolake.functions.documents import (
     parse_hours,
     zone_less_time,
 )
-from agrolake.operators.joins import lookup_join
 
 MEASURE_TYPE = "decimal(18,6)"
 AIR_MEASURES = list(WEATHER_MEASURES.values())
@@ -141,8 +140,7 @@ def field_daily_weather(fields: DataFrame, daily: DataFrame) -> DataFrame:
     """
     f = fields.select("field_id", "meteo_location_id").filter(F.col("meteo_location_id").isNotNull())
     d = daily.select("meteo_location_id", "day", "air_temperature_avg", "precipitation_sum")
-    return lookup_join(f, d, ["meteo_location_id"], how="inner", salt_by=["field_id"],
-                       materialize=True).select(
+    return f.join(d, "meteo_location_id").select(
         "field_id", "meteo_location_id", "day", "air_temperature_avg", "precipitation_sum"
     )
 
@@ -210,8 +208,7 @@ def daily_temperature_anomalies(daily: DataFrame) -> DataFrame:
 
 
 def field_weather_anomalies(fields: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """Daily temperature anomalies per field through its weather location (salted when large)."""
+    """Daily temperature anomalies per field through its weather location."""
     f = fields.select("field_id", "meteo_location_id").filter(F.col("meteo_location_id").isNotNull())
-    return lookup_join(f, anomalies, ["meteo_location_id"], how="inner", salt_by=["field_id"],
-                       materialize=True).select("field_id", "meteo_location_id", "day", "air_temperature_avg",
-                                                "month_mean", "anomaly")
+    return f.join(anomalies, "meteo_location_id").select(
+        "field_id", "meteo_location_id", "day", "air_temperature_avg", "month_mean", "anomaly")

@@ -87,7 +87,8 @@ def run_zone_day(src: dict[str, DataFrame], lake: Lake, run: Run) -> list[tuple[
     landing_meteo = lake.landing.append("meteo_data", src["meteo_data"], T.RAW_METEO, run.next_entry())
     landing_agro = lake.landing.append("agro_meteo_data", src["agro_meteo_data"], T.RAW_AGRO_METEO,
                                        run.next_entry())
-    flags = zone_jobs.mark_soil_fields(src["farm_fields"], landing_soil.select("field_id"), lake.landing, run)
+    flags = zone_jobs.mark_soil_fields(zone_jobs.fields_to_date(src["farm_fields"], lake.landing),
+                                       landing_soil.select("field_id"), lake.landing, run)
     report += [("land", "soil_data", landing_soil.count()), ("land", "meteo_data", landing_meteo.count()),
                ("land", "agro_meteo_data", landing_agro.count()),
                ("flag", "fields", flags.filter("soil_grid_imported").count())]

@@ -7,6 +7,7 @@ The only values brought to the driver are marks, emptiness checks and row counts
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,11 +18,11 @@ from pyspark.sql.types import StructType
 from agrolake.functions.load_columns import load_id, loaded_at
 from agrolake.functions.paths import rewrite_zone_path
 from agrolake.operators import loads, scenes, soil, vegetation, weather
-from agrolake.operators.joins import checkpointed
 from agrolake.plans.catalog import Increment, Replica, Snapshot
+from agrolake.sources import enrich, requests
 from agrolake.sources import tables as T
 from agrolake.sources.tables import conform
-from agrolake.sources.zones import Run, Zone
+from agrolake.sources.zones import Run, Zone, stored
 
 REPLIES = T.schema("entity_id bigint, payload string, error string")
 
@@ -48,8 +49,7 @@ class Lake:
 def replicate(source: DataFrame, zone: Zone, spec: Replica, run: Run) -> DataFrame:
     """Append source rows whose key the replica lacks; returns the appended rows.
 
-    The anti join moves key columns only; full rows are picked by a broadcast
-    semi join when the night's new keys are few (see ``new_rows_by_keys``).
+    The anti join moves key columns only (see ``new_rows_by_keys``).
     """
     entry = run.next_entry()
     target = zone.read(spec.name, spec.schema, before=entry)
@@ -112,7 +112,7 @@ def land_replies(replies: DataFrame, zone: Zone, name: str, doc_col: str, run: R
     return zone.append(name, rows, schema, entry)
 
 
-def fetch_and_land(requests: DataFrame, transport, id_col: str, zone: Zone, name: str, doc_col: str,
+def fetch_and_land(points: DataFrame, transport, id_col: str, zone: Zone, name: str, doc_col: str,
                    run: Run, concurrency: int = 8) -> tuple[DataFrame, DataFrame]:
     """Call a service for every request row and land the replies.
 
@@ -121,9 +121,7 @@ def fetch_and_land(requests: DataFrame, transport, id_col: str, zone: Zone, name
     landing id and load time, and failures to ``<name>_rejects``. One failed
     point never stops the others. Returns (landed, rejected).
     """
-    from agrolake.sources import enrich
-
-    replies = zone.append(f"{name}_replies", enrich.enrich_points(requests, transport, id_col, concurrency),
+    replies = zone.append(f"{name}_replies", enrich.enrich_points(points, transport, id_col, concurrency),
                           REPLIES, run.next_entry())
     ok, failed = enrich.split_replies(replies)
     landed = land_replies(ok.withColumnRenamed("entity_id", id_col), zone, name, doc_col, run)
@@ -132,10 +130,56 @@ def fetch_and_land(requests: DataFrame, transport, id_col: str, zone: Zone, name
 
 
 def mark_soil_fields(fields: DataFrame, succeeded: DataFrame, zone: Zone, run: Run) -> DataFrame:
-    """Rewrite the fields table with pending fields whose soil reply landed marked imported."""
+    """Rewrite the zone's fields table with pending fields whose soil reply landed marked imported."""
     entry = run.next_entry()
-    updated = loads.mark_imported(fields, succeeded)
-    return zone.replace("fields_soil_flags", updated, T.FARM_FIELDS, entry)
+    return zone.replace("farm_fields", loads.mark_imported(fields, succeeded), T.FARM_FIELDS, entry)
+
+
+def fields_to_date(source: DataFrame, zone: Zone) -> DataFrame:
+    """The farm's fields with the soil flags that earlier rounds set in the zone's fields table."""
+    imported = zone.read("farm_fields", T.FARM_FIELDS).filter("soil_grid_imported").select("field_id")
+    return loads.mark_imported(source, imported)
+
+
+def fetch_soil(source: DataFrame, ask: Callable[[DataFrame], DataFrame], zone: Zone,
+               run: Run) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Ask the soil service for every pending field once, land its replies and flag the landed fields.
+
+    ``ask`` turns the request table into replies (entity_id, payload, error), as
+    ``enrich_points`` does with a transport. Failures go to ``soil_rejects`` and leave
+    their field pending. Returns (landing table, replies, fields table).
+    """
+    fields = fields_to_date(source, zone)
+    points = requests.soil_request_table(fields).dropDuplicates(["field_id"])
+    replies = zone.append("soil_replies", ask(points), REPLIES, run.next_entry())
+    good, failed = enrich.split_replies(replies)
+    zone.append("soil_rejects", failed, REPLIES, run.next_entry())
+    fetched = good.select(F.col("entity_id").alias("field_id"), F.col("payload").alias("soil_grid_data"),
+                          loaded_at(run.run_ts).alias("fetched_at"), F.lit(0).alias("response_id"))
+    landing = upsert_soil_landing(fetched, zone, run)
+    return landing, replies, mark_soil_fields(fields, fetched.select("field_id"), zone, run)
+
+
+def soil_round(source: DataFrame, ask: Callable[[DataFrame], DataFrame], lake: Lake, run: Run) -> DataFrame:
+    """One soil round from requests to profiles; returns what became of each field pending at its start.
+
+    ``outcome`` is landed, failed (asked for again next round) or bad_point (its
+    centroid text gives no point, so it is never requested).
+    """
+    pending = stored(requests.pending_fields(fields_to_date(source, lake.landing)).select("field_id").distinct(),
+                     "pending-fields")
+    landing, replies, fields = fetch_soil(source, ask, lake.landing, run)
+    promote(landing, lake.raw, "soil_data", ["field_id"], T.RAW_SOIL, run)
+    profiles = load_soil_profile(lake.raw.read("soil_data", T.RAW_SOIL), lake.exploration, run)
+    outcome = F.when(F.col("error").isNull(), "landed").otherwise("failed").alias("outcome")
+    again = requests.soil_request_table(fields).select("field_id", F.lit(True).alias("again")).distinct()
+    return (pending.join(replies.select(F.col("entity_id").alias("field_id"), outcome), "field_id", "left")
+            .join(fields.groupBy("field_id").agg(F.bool_and("soil_grid_imported").alias("flag")), "field_id", "left")
+            .join(profiles.groupBy("field_id").agg(F.count("*").alias("rows")), "field_id", "left")
+            .join(again, "field_id", "left")
+            .select("field_id", F.coalesce("outcome", F.lit("bad_point")).alias("outcome"),
+                    F.col("flag").alias("soil_grid_imported"), F.coalesce("rows", F.lit(0)).alias("profile_rows"),
+                    F.coalesce("again", F.lit(False)).alias("requested_next")))
 
 
 def purge(zone: Zone, name: str, schema: StructType, run: Run) -> DataFrame:
@@ -247,7 +291,7 @@ def compute_vegetation_indices(catalogue: DataFrame, tiles: DataFrame, sidecars:
     index = zone.read("vegetation_indices", T.VEGETATION_INDICES, before=entry)
     mark = loads.high_water_mark(index, default=EARLIEST)
     picked = scenes.unprocessed_scenes(catalogue, mark)
-    checked = checkpointed(vegetation.scene_checks(picked, tiles, sidecars))
+    checked = stored(vegetation.scene_checks(picked, tiles, sidecars), "scene-checks")
     wanted = checked.filter(F.col("reason").isNull()).select("image_path").distinct()
     if mark != EARLIEST:
         tiles = tiles.join(wanted, "image_path", "left_semi")

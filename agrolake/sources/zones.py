@@ -65,6 +65,17 @@ def shared_folder(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/agrolake/{label}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as a table in the cluster's shared folder and read back.
+
+    Later steps start from the files: a lost executor never repeats the work before
+    them, every reader sees the same rows, and joins are planned by the measured size.
+    """
+    path = shared_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Zone:
     """Tables of one zone under a root folder."""
 

@@ -143,11 +143,10 @@ def test_compaction_keeps_rows_and_shortens_reads(spark):
     assert sorted(r.crop_id for r in zone.read("crops", CROPS).collect()) == [1, 2, 3, 4, 5, 9]
 
 
-@pytest.mark.parametrize("bound", [0, 1_000_000])
-def test_new_rows_by_keys_equals_insert_if_absent(spark, bound):
+def test_new_rows_by_keys_equals_insert_if_absent(spark):
     src = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2"), (None, "n"), (3, "c"), (4, "d")],
                                 "crop_id bigint, crop_name string")
     dst = spark.createDataFrame([(1, "x"), (3, "y")], "crop_id bigint, crop_name string")
-    got = loads.new_rows_by_keys(src, dst, ["crop_id"], broadcast_max_rows=bound)
+    got = loads.new_rows_by_keys(src, dst, ["crop_id"])
     want = loads.insert_if_absent(src, dst, ["crop_id"])
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
