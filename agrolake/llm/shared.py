@@ -1,4 +1,4 @@
-"""Helpers the corpus operators share: written intermediate tables, word patterns, document reads."""
+"""Helpers the corpus operators share: stored intermediate tables, word patterns, document reads."""
 
 from __future__ import annotations
 
@@ -7,23 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrolake.sources.zones import shared_folder
+from agrolake.sources.zones import stored
+
+__all__ = ["WORD", "bound", "documents", "hash_share", "stored"]
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as a table in the cluster's shared folder and read back.
-
-    Later steps start from the files, so a lost executor never repeats the work
-    before them and every reader sees the same rows.
-    """
-    path = shared_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
