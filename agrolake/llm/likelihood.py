@@ -132,7 +132,7 @@ def train(docs: DataFrame, states: int = STATES, rounds: int = ROUNDS, seed: int
 
     def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = _sequences(batch.column(0).to_pylist())
+            rows = _sequences(text.as_py() for text in batch.column(0))
             # A task sends its candidates of lowest hash; the lowest of all are the sample.
             mark = np.array([zlib.crc32(r.tobytes()) for r in rows], np.int64)
             low = np.argsort(mark, kind="stable")[:START_SEQUENCES]
@@ -149,7 +149,7 @@ def train(docs: DataFrame, states: int = STATES, rounds: int = ROUNDS, seed: int
         def count(batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel = model) -> Iterator[pa.RecordBatch]:
             total = np.zeros(states * (1 + states + CLASSES + 1))
             for batch in batches:
-                rows = _sequences(batch.column(0).to_pylist())
+                rows = _sequences(text.as_py() for text in batch.column(0))
                 for i in range(0, len(rows), 8192):
                     total += np.concatenate([c.ravel() for c in model.expected_counts(rows[i:i + 8192])])
             # One row per state and part keeps the sum over tasks small.
@@ -213,10 +213,12 @@ def text_likelihoods(docs: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log = {w: np.log10(c + 1) if c else -1.0 for w, c in sent.value.items()}
         for batch in batches:
-            texts = [words_of(t.as_py()) for t in batch.column(1)]
-            classes = [classes_of(t) for t in texts]
+            classes: list[np.ndarray] = []
             out: dict[str, list] = {"n_tokens": [], "n_known": [], "logs": [], "within": [], "rare": []}
-            for found, kinds in zip(texts, classes):
+            for text in batch.column(1):  # only one text's words are held at a time
+                found = words_of(text.as_py())
+                kinds = classes_of(found)
+                classes.append(kinds)
                 logs = list(map(log.get, found))
                 rare = [w for w, x in zip(found, logs) if x is None] if None in logs else []
                 values = np.array([x for x in logs if x is not None] if rare else logs, float)
