@@ -2,13 +2,16 @@
 
 Strict patterns find the certain spans; each is kept if it passes the check of its kind.
 They miss what stands too close to other text: digits next to a card number, say, are
-read as part of it and the number fails its check. So broad patterns propose further spans,
-which may overlap each other and the certain ones. Gradient-boosted trees judge them by format
-and context. They learn from all documents which proposals agree with certain spans. Since
+read as part of it and the number fails its check. They also miss free spellings, such as
+phone numbers without a country code and addresses with ``(at)`` for the sign. So broad
+patterns propose further spans, which may overlap each other and the certain ones.
+Gradient-boosted trees judge them by format and context. They learn from all documents which
+proposals are right: those that agree with certain spans or, in a free spelling that no strict
+pattern can match, those of sound format whose surroundings do not speak against them. Since
 format and context are a handful of yes-or-no features, proposals are counted per feature
 pattern, and the trees are fitted to and applied to these few patterns. A pattern is
 accepted from the score on at which, among documents the trees did not learn from, at least
-``PRECISION`` of the proposals are certain spans.
+``PRECISION`` of the proposals are right.
 
 Everything is built from column functions and Spark's own trees and runs inside the JVM.
 """
@@ -31,13 +34,16 @@ STRICT = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Spellings of the signs in an address.
+AT = r"\x20?(?:@|\(at\)|\[at\])\x20?"
+DOT = r"\x20?(?:\(dot\)|\[dot\])\x20?"
 # Proposals, several per kind.
 BROAD = [
-    ("email", r"(?<![\w.%+-])[\w.%+-]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[\w-]{1,63}+(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[\w-]{1,63}+)*+"),
+    ("email", r"(?i)(?<![\w.%+-])[\w.%+-]{1,64}+" + AT + r"[\w-]{1,63}+(?:(?:\.|" + DOT + r")[\w-]{1,63}+)++"),
     ("ip", r"(?<![0-9])[0-9]{1,3}+(?:\.[0-9]{1,3}+){3}"),
     ("card", r"(?<![0-9])[0-9]{13,19}+(?![0-9])"),
     ("card", r"(?<![0-9])[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"),
-    ("phone", r"(?<![0-9])\+?(?:[0-9]{1,3}[\x20.-])?\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])"),
+    ("phone", r"(?<![0-9])\+?(?:[0-9]{1,3}[\x20.-])?(?:\([0-9]{3}\)[\x20.-]?|[0-9]{3}\)?[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])"),
 ]
 PRECISION = 0.95
 CONTEXT = 24
@@ -46,6 +52,8 @@ CUES = {
     "email": r"(?i)(mail|contact|write)\W*\w*\W*$", "ip": r"(?i)(\bip|address|host|server)\W*\w*\W*$",
     "card": r"(?i)(card|visa|account|pay)\W*\w*\W*$", "phone": r"(?i)(phone|call|tel|mobile|fax)\W*\w*\W*$",
 }
+# Words before a number that is no phone number.
+OTHER_NUMBER = r"(?i)\b(order|invoice|item|isbn|part|serial|ref|reference|article|id|code)\W*(?:(?:no|nr|number)\W*)?$"
 
 
 def matches(text: Column, pattern: str, kind: str) -> Column:
@@ -59,7 +67,7 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
                 start = done["at"] + F.length(before)
                 span = F.struct(start.alias("start"), (start + F.length(value)).alias("end"), F.lit(number).alias("kind"),
                                 value.alias("value"), F.substring(before, -CONTEXT, CONTEXT).alias("before"),
-                                F.substring(F.get(parts, i + 1), 1, 1).alias("after"))
+                                F.substring(F.get(parts, i + 1), 1, 2).alias("after"))
                 return F.struct((start + F.length(value)).alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
             first = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
             return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), first, add, lambda done: done["spans"])
@@ -81,16 +89,49 @@ def valid(span: Column) -> Column:
             .otherwise(number.between(9, 15)))
 
 
+def free(span: Column) -> Column:
+    """Whether a proposal is spelled in a way that no strict pattern can match."""
+    value = span["value"]
+    return (F.when(span["kind"] == KINDS.index("email"), value.rlike(r"[\x20(\[]"))
+            .when(span["kind"] == KINDS.index("phone"), ~value.startswith("+")).otherwise(False))
+
+
+def touches(span: Column) -> tuple[Column, Column]:
+    """Whether letters, digits or an at sign stand right before and right after a span."""
+    return span["before"].rlike(r"[\w@]$"), span["after"].rlike(r"^[\w@]")
+
+
+def doubtful(span: Column) -> Column:
+    """Whether format or surroundings speak against a free spelling.
+
+    An address needs a domain that ends in letters. A phone number needs both brackets or
+    none, and is neither part of a longer row of numbers nor announced as another number.
+    """
+    value, before, after = span["value"], span["before"], span["after"]
+    row = (before.rlike(r"[0-9][.-]$") | after.rlike(r"^[.-][0-9]")
+           | (value.rlike(r"^[0-9]+\x20") & before.rlike(r"[0-9]\x20$")) | (value.rlike(r"\x20[0-9]+$") & after.rlike(r"^\x20[0-9]")))
+    return free(span) & F.when(span["kind"] == KINDS.index("email"), ~value.rlike(r"(?i)(?:\.|[)\]]\x20?)[a-z]{2,}$")).otherwise(
+        row | (value.contains("(") != value.contains(")")) | before.rlike(OTHER_NUMBER))
+
+
+def right(span: Column, certain: Column) -> Column:
+    """Whether the trees learn a proposal as personal data."""
+    before, after = touches(span)
+    agrees = F.exists(certain, lambda c: (c["kind"] == span["kind"]) & (c["start"] == span["start"]) & (c["end"] == span["end"]))
+    return F.when(free(span), ~(doubtful(span) | before | after)).otherwise(agrees)
+
+
 def features(span: Column) -> list[Column]:
-    """Yes-or-no features of a proposal's format and context."""
-    value, number = span["value"], F.length(digits(span["value"]))
+    """Yes-or-no features of a proposal's format and context; addresses count as spelled with plain signs."""
+    value = F.when(span["kind"] == KINDS.index("email"), F.regexp_replace(
+        F.regexp_replace(span["value"], "(?i)" + AT, "@"), "(?i)" + DOT, ".")).otherwise(span["value"])
+    number = F.length(digits(value))
     cue = F.lit(False)
     for kind, pattern in CUES.items():
         cue = cue | ((span["kind"] == KINDS.index(kind)) & span["before"].rlike(pattern))
     return [
-        *[span["kind"] == i for i in range(len(KINDS))],
-        span["before"].rlike(r"[\w@]$"), span["after"].rlike(r"[\w@]"), cue,
-        value.startswith("+"), value.contains("("), value.rlike(r"[\x20-]"), value.rlike(r"@[\w-]+\."), number == 16,
+        *[span["kind"] == i for i in range(len(KINDS))], *touches(span), cue,
+        doubtful(span), value.contains("("), value.rlike(r"[\x20-]"), value.rlike(r"@[\w-]+\."), number == 16,
         number.between(12, 19) & F.call_function("luhn_check", digits(value)), number.between(9, 15),
         F.forall(F.split(value, r"\."), lambda p: F.coalesce(p.try_cast("int") <= 255, F.lit(False))),
     ]
@@ -102,15 +143,15 @@ def pattern(span: Column) -> Column:
 
 
 def accepted_patterns(proposals: DataFrame) -> list[int]:
-    """Feature patterns to accept, from proposals counted by (learns, pattern, certain).
+    """Feature patterns to accept, from proposals counted by (learns, pattern, right).
 
-    With fewer than two kinds of outcome to learn from, those with a majority of certain spans.
+    With fewer than two kinds of outcome to learn from, those with a majority of right ones.
     """
     bits = 15  # as many as features
-    rows = proposals.groupBy("learns", "pattern", "certain").agg(F.count("*").cast("double").alias("n"))
+    rows = proposals.groupBy("learns", "pattern", "right").agg(F.count("*").cast("double").alias("n"))
     rows = rows.withColumns({f"f{i}": F.shiftright("pattern", i).bitwiseAND(F.lit(1)) for i in range(bits)})
     rows = stored(VectorAssembler(inputCols=[f"f{i}" for i in range(bits)], outputCol="features").transform(rows).select(
-        "learns", "pattern", F.col("certain").cast("double").alias("label"), "n", "features").coalesce(1), "patterns")
+        "learns", "pattern", F.col("right").cast("double").alias("label"), "n", "features").coalesce(1), "patterns")
     learning = rows.where("learns")
     if learning.select("label").distinct().count() < 2:
         return [r[0] for r in rows.groupBy("pattern").agg((F.sum(F.col("n") * (2 * F.col("label") - 1))).alias("more"))
@@ -143,7 +184,7 @@ def find_spans(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     nothing = F.array().cast(SPAN)
-    has_digit, has_at = text.rlike("[0-9]"), text.rlike(r"@|\(at\)|\[at\]")
+    has_digit, has_at = text.rlike("[0-9]"), text.rlike(r"(?i)@|\(at\)|\[at\]")
     when = lambda kind: has_at if kind == "email" else has_digit
     strict = F.concat(*[F.when(when(k), matches(text, p, k)).otherwise(nothing) for k, p in STRICT.items()])
     broad = F.concat(*[F.when(when(k), matches(text, p, k)).otherwise(nothing) for k, p in BROAD])
@@ -156,9 +197,8 @@ def find_spans(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
                                by_place(F.filter(strict, valid)).alias("certain"), by_place(broad).alias("proposed")),
                    "proposals")
     proposals = found.select("learns", "certain", F.explode("proposed").alias("p"))
-    agrees = F.exists("certain", lambda c: (c["kind"] == F.col("p.kind")) & (c["start"] == F.col("p.start"))
-                      & (c["end"] == F.col("p.end")))
-    accepted = accepted_patterns(proposals.select("learns", pattern(F.col("p")).alias("pattern"), agrees.alias("certain")))
+    accepted = accepted_patterns(proposals.select("learns", pattern(F.col("p")).alias("pattern"),
+                                                  right(F.col("p"), F.col("certain")).alias("right")))
     allowed = F.array(*map(F.lit, accepted)).cast("array<int>")
     free = F.filter("proposed", lambda p: F.array_contains(allowed, pattern(p)) & ~F.exists(
         "certain", lambda c: _overlaps(c, p)))

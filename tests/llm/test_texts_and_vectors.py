@@ -49,6 +49,20 @@ def test_personal_data_spans(spark):
     assert clean[2] is None and clean[3] == "cards [card] [card] here"
 
 
+def test_free_spellings_are_personal_data(spark):
+    # Addresses and numbers are made up for the test.
+    free = [("Reach us: (555) 123-4567 today 24 hours", "Reach us: [phone] today 24 hours"),
+            ("the desk has 555-123-4567.", "the desk has [phone]."), ("(555.123.4567)", "([phone])"),
+            ("so ana.b (at) example (dot) org. Then", "so [email]. Then"), ("bo[AT]mail.example.com, or", "[email], or"),
+            ("order number 555-123-4567 left", None), ("rows 100 200 3000 400 500", None), ("code 7-555-123-4567-89", None),
+            ("we met (at) noon. Then", None)]
+    plain = [("call +1 (212) 555-0147 or a.b@mail.example.com", "call [phone] or [email]"), ("order 1234567890123456", None)]
+    for texts in (free + plain, free, free[:1], free[3:4]):
+        docs = spark.createDataFrame([(i, *texts[i % len(texts)]) for i in range(10 * len(texts))], "doc_id long, text string, want string")
+        wrong = [r for r in personal_data.redact(docs.withColumn("want", F.coalesce("want", "text"))).collect() if r["text"] != r["want"]]
+        assert wrong == []
+
+
 def test_each_speaker_becomes_the_assistant(spark):
     # The dialogue is made up for the test.
     turns = spark.createDataFrame([(1, 0, "system", "Be kind."), (1, 1, "Ana", "Hi"), (1, 2, "Bo", "Hello"), (1, 3, "Ana", "Bye"),
