@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from agrolake.plans import catalog, zone_jobs
 from agrolake.plans.zone_jobs import Lake
+from agrolake.sources import requests
 from agrolake.sources import tables as T
+from agrolake.sources.archive import archived_reply, with_archive
+from agrolake.sources.enrich import Transport, enrich_points
 from agrolake.sources.tables import read_source
 from agrolake.sources.zones import Run, Zone, shared_folder
 
@@ -71,24 +74,61 @@ def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {name: read_source(spark, source_dir, name) for name in T.SOURCE_SCHEMAS}
 
 
-def run_zone_day(src: dict[str, DataFrame], lake: Lake, run: Run) -> list[tuple[str, str, int]]:
+def load_scenes(src: dict[str, DataFrame], lake: Lake, run: Run) -> list[tuple[str, str, int]]:
+    """Land and promote the scene catalogue, archive scene files, publish, compute indices, purge."""
+    lake.landing.append("satellite_metadata", src["satellite_metadata"], T.SATELLITE_METADATA, run.next_entry())
+    waiting = lake.landing.read("satellite_metadata", T.SATELLITE_METADATA, before=run.next_entry())
+    raw_cat = zone_jobs.promote_scene_catalogue(waiting, lake.raw, run)
+    images = zone_jobs.archive_scene_files(src["scene_tiles"], lake.raw, "scene_images", "image_path",
+                                           T.RAW_SCENE_IMAGES, run)
+    files = zone_jobs.archive_scene_files(src["scene_sidecars"], lake.raw, "scene_files", "meta_path",
+                                          T.RAW_SCENE_FILES, run)
+    published = zone_jobs.publish_catalogue(lake.raw.read("satellite_metadata", T.SATELLITE_METADATA),
+                                            lake.exploration, run)
+    tiles = images.withColumnRenamed("path", "image_path")
+    sidecars = files.select(F.col("path").alias("meta_path"), "content")
+    rows, rejects = zone_jobs.compute_vegetation_indices(
+        lake.exploration.read("satellite_metadata", T.SATELLITE_METADATA), tiles, sidecars,
+        lake.exploration, run)
+    zone_jobs.purge(lake.landing, "satellite_metadata", T.SATELLITE_METADATA, run)
+    return [
+        ("promote", "satellite_metadata", raw_cat.count()),
+        ("archive", "scene_images", images.count()),
+        ("archive", "scene_files", files.count()),
+        ("publish", "satellite_metadata", published.count()),
+        ("indices", "vegetation_indices", rows.count()),
+        ("indices", "vegetation_rejects", rejects.count()),
+        ("purge", "satellite_metadata", lake.landing.read("satellite_metadata", T.SATELLITE_METADATA).count()),
+    ]
+
+
+def run_zone_day(src: dict[str, DataFrame], lake: Lake, run: Run,
+                 transport: Transport = archived_reply) -> list[tuple[str, str, int]]:
     """One day of zone loads in clock order; returns (step, table, rows) per step.
 
-    01:00 farm replicas; 01:15-01:45 service replies land (``src`` holds the
-    day's replies); 08:00 landing to raw; 09:00 raw to exploration; 11:00
-    warehouse staging; 20:00 landing purge, only after promotion succeeded.
+    01:00 farm replicas; 01:15-01:45 the services are asked for every pending field
+    and every weather location, and their replies land; 08:00 landing to raw; 09:00 raw
+    to exploration; then the scene steps; 11:00 warehouse staging; 20:00 landing purge,
+    only after promotion succeeded. ``transport`` sends a request; each request also
+    carries the latest reply that ``src`` holds for its point, which the default returns.
     Re-running a day with the same ``run`` clock rewrites that day's entries.
     """
     replicated = replicate_farm_database(src, lake.exploration, run)
     replicated += replicate_farm_database(dimension_sources(src), lake.exploration, run, catalog.OTHER_REPLICAS)
     report = [("replicate", t, n) for t, n in replicated]
 
-    landing_soil = zone_jobs.upsert_soil_landing(src["soil_responses"], lake.landing, run)
-    landing_meteo = lake.landing.append("meteo_data", src["meteo_data"], T.RAW_METEO, run.next_entry())
-    landing_agro = lake.landing.append("agro_meteo_data", src["agro_meteo_data"], T.RAW_AGRO_METEO,
-                                       run.next_entry())
-    flags = zone_jobs.mark_soil_fields(zone_jobs.fields_to_date(src["farm_fields"], lake.landing),
-                                       landing_soil.select("field_id"), lake.landing, run)
+    def ask_soil(points: DataFrame) -> DataFrame:
+        return enrich_points(with_archive(points, src["soil_responses"], "field_id", "soil_grid_data",
+                                          ["fetched_at", "response_id"]), transport, "field_id")
+
+    def land_weather(name: str, points: DataFrame) -> DataFrame:
+        asked = with_archive(points, src[name], "meteo_location_id", name, ["created_on", "meteo_landing_id"])
+        return zone_jobs.fetch_and_land(asked, transport, "meteo_location_id", lake.landing, name, name, run)[0]
+
+    landing_soil, _, flags = zone_jobs.fetch_soil(src["farm_fields"], ask_soil, lake.landing, run)
+    locations, day = src["meteo_locations"], run.run_ts.date()
+    landing_meteo = land_weather("meteo_data", requests.weather_request_table(locations, day))
+    landing_agro = land_weather("agro_meteo_data", requests.agro_weather_request_table(locations, day))
     report += [("land", "soil_data", landing_soil.count()), ("land", "meteo_data", landing_meteo.count()),
                ("land", "agro_meteo_data", landing_agro.count()),
                ("flag", "fields", flags.filter("soil_grid_imported").count())]
@@ -96,8 +136,10 @@ def run_zone_day(src: dict[str, DataFrame], lake: Lake, run: Run) -> list[tuple[
     raw_soil = zone_jobs.promote(landing_soil, lake.raw, "soil_data", ["field_id"], T.RAW_SOIL, run)
     keys = ["meteo_landing_id", "meteo_location_id"]
     # All that has landed, so that what a stopped run left behind is promoted before the purge.
-    waiting_meteo = lake.landing.read("meteo_data", T.RAW_METEO)
-    waiting_agro = lake.landing.read("agro_meteo_data", T.RAW_AGRO_METEO)
+    # A rerun looks past the purge of its first attempt.
+    landed = run.next_entry()
+    waiting_meteo = lake.landing.read("meteo_data", T.RAW_METEO, before=landed)
+    waiting_agro = lake.landing.read("agro_meteo_data", T.RAW_AGRO_METEO, before=landed)
     raw_meteo = zone_jobs.promote(waiting_meteo, lake.raw, "meteo_data", keys, T.RAW_METEO, run, True)
     raw_agro = zone_jobs.promote(waiting_agro, lake.raw, "agro_meteo_data", keys, T.RAW_AGRO_METEO, run, True)
     report += [("promote", "soil_data", raw_soil.count()), ("promote", "meteo_data", raw_meteo.count()),
@@ -111,6 +153,7 @@ def run_zone_day(src: dict[str, DataFrame], lake: Lake, run: Run) -> list[tuple[
     report += [("flatten", "soil_data", profile.count()), ("flatten", "hourly_meteo_data", hourly.count()),
                ("flatten", "hourly_agro_meteo_data", hourly_agro.count())]
 
+    report += load_scenes(src, lake, run)
     report += farm_to_staging(lake, run)
 
     for name, schema in (("soil_data", T.LANDING_SOIL), ("meteo_data", T.RAW_METEO),
@@ -123,7 +166,7 @@ def run_zone_day(src: dict[str, DataFrame], lake: Lake, run: Run) -> list[tuple[
 def daily_zone_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """One day of the zone loads over the landed tables in ``source_dir``.
 
-    The landed reply tables stand in for the services' replies of the day.
+    The landed reply tables answer in place of the services.
     """
     lake = Lake(spark, shared_folder(spark, "daily_zone_run"))
     return _report(spark, run_zone_day(_sources(spark, source_dir), lake, Run()))
@@ -146,30 +189,5 @@ def farm_to_staging_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def satellite_chain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Promote the landed catalogue, archive scene files, publish, compute indices, purge."""
-    src = _sources(spark, source_dir)
     lake = Lake(spark, shared_folder(spark, "satellite_chain"))
-    run = Run()
-    lake.landing.append("satellite_metadata", src["satellite_metadata"], T.SATELLITE_METADATA, run.next_entry())
-    waiting = lake.landing.read("satellite_metadata", T.SATELLITE_METADATA)
-    raw_cat = zone_jobs.promote_scene_catalogue(waiting, lake.raw, run)
-    images = zone_jobs.archive_scene_files(src["scene_tiles"], lake.raw, "scene_images", "image_path",
-                                           T.RAW_SCENE_IMAGES, run)
-    files = zone_jobs.archive_scene_files(src["scene_sidecars"], lake.raw, "scene_files", "meta_path",
-                                          T.RAW_SCENE_FILES, run)
-    published = zone_jobs.publish_catalogue(lake.raw.read("satellite_metadata", T.SATELLITE_METADATA),
-                                            lake.exploration, run)
-    tiles = images.withColumnRenamed("path", "image_path")
-    sidecars = files.select(F.col("path").alias("meta_path"), "content")
-    rows, rejects = zone_jobs.compute_vegetation_indices(
-        lake.exploration.read("satellite_metadata", T.SATELLITE_METADATA), tiles, sidecars,
-        lake.exploration, run)
-    zone_jobs.purge(lake.landing, "satellite_metadata", T.SATELLITE_METADATA, run)
-    return _report(spark, [
-        ("promote", "satellite_metadata", raw_cat.count()),
-        ("archive", "scene_images", images.count()),
-        ("archive", "scene_files", files.count()),
-        ("publish", "satellite_metadata", published.count()),
-        ("indices", "vegetation_indices", rows.count()),
-        ("indices", "vegetation_rejects", rejects.count()),
-        ("purge", "satellite_metadata", lake.landing.read("satellite_metadata", T.SATELLITE_METADATA).count()),
-    ])
+    return _report(spark, load_scenes(_sources(spark, source_dir), lake, Run()))

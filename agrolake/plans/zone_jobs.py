@@ -135,9 +135,9 @@ def mark_soil_fields(fields: DataFrame, succeeded: DataFrame, zone: Zone, run: R
     return zone.replace("farm_fields", loads.mark_imported(fields, succeeded), T.FARM_FIELDS, entry)
 
 
-def fields_to_date(source: DataFrame, zone: Zone) -> DataFrame:
+def fields_to_date(source: DataFrame, zone: Zone, before: str | None = None) -> DataFrame:
     """The farm's fields with the soil flags that earlier rounds set in the zone's fields table."""
-    imported = zone.read("farm_fields", T.FARM_FIELDS).filter("soil_grid_imported").select("field_id")
+    imported = zone.read("farm_fields", T.FARM_FIELDS, before=before).filter("soil_grid_imported").select("field_id")
     return loads.mark_imported(source, imported)
 
 
@@ -149,9 +149,10 @@ def fetch_soil(source: DataFrame, ask: Callable[[DataFrame], DataFrame], zone: Z
     ``enrich_points`` does with a transport. Failures go to ``soil_rejects`` and leave
     their field pending. Returns (landing table, replies, fields table).
     """
-    fields = fields_to_date(source, zone)
+    entry = run.next_entry()
+    fields = fields_to_date(source, zone, before=entry)  # a rerun asks for its own fields again
     points = requests.soil_request_table(fields).dropDuplicates(["field_id"])
-    replies = zone.append("soil_replies", ask(points), REPLIES, run.next_entry())
+    replies = zone.append("soil_replies", ask(points), REPLIES, entry)
     good, failed = enrich.split_replies(replies)
     zone.append("soil_rejects", failed, REPLIES, run.next_entry())
     fetched = good.select(F.col("entity_id").alias("field_id"), F.col("payload").alias("soil_grid_data"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from agrolake.operators import weather
 from agrolake.plans import runs
-from agrolake.plans.zone_jobs import Lake
+from agrolake.plans.zone_jobs import REPLIES, Lake
+from agrolake.sources import requests
 from agrolake.sources import tables as T
 from agrolake.sources.zones import Run, shared_folder
 
@@ -45,3 +46,17 @@ def test_two_days_and_a_rerun(spark, sf_small):
     hourly = lake.exploration.read("hourly_meteo_data", T.HOURLY_METEO_DATA)
     assert hourly.count() <= weather.hourly_weather(src["meteo_data"]).count()
     assert lake.landing.read("meteo_data", T.RAW_METEO).count() == 0
+
+
+def test_a_day_asks_the_services_and_stages_vegetation(spark, sf_small):
+    src = {name: T.read_source(spark, sf_small, name) for name in T.SOURCE_SCHEMAS}
+    lake, run_ts = Lake(spark, shared_folder(spark, "one-day")), datetime(2026, 1, 2, 1)
+    day = {(s, t): n for s, t, n in runs.run_zone_day(src, lake, Run(run_ts))}
+    assert day["stage_increment", "vegetation_indices"] == day["indices", "vegetation_indices"] > 0
+    asked = requests.weather_request_table(src["meteo_locations"], run_ts.date())
+    assert lake.landing.read("meteo_data_replies", REPLIES).count() == asked.count() >= day["land", "meteo_data"] > 0
+    assert lake.landing.read("soil_replies", REPLIES).count() == requests.soil_request_table(src["farm_fields"]).count()
+    raw = lambda: [lake.raw.read(n, s).count() for n, s in (("soil_data", T.RAW_SOIL), ("meteo_data", T.RAW_METEO))]
+    first = raw()
+    again = {(s, t): n for s, t, n in runs.run_zone_day(src, lake, Run(run_ts))}
+    assert again == day and raw() == first and min(first) > 0
