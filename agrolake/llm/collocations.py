@@ -1,8 +1,8 @@
 """Phrases whose words stand together more often than chance, per language.
 
-A phrase can only be frequent if every shorter phrase inside it is. Candidates are
-therefore the word sequences that occur in the texts, whose inner phrases pass and whose
-tally reaches the minimum. They are dealt into double-array tries of bounded size. Every
+A phrase can only be frequent if every shorter phrase inside it is. Phrases are therefore
+tallied by hash, longer ones only where their pairs of words may be frequent, and those
+with a sufficient tally are candidates: all frequent phrases and some others. They are dealt into double-array tries of bounded size. Every
 trie is broadcast, and all positions of a stretch of text walk it at the same time, one
 word a step; counting the states they stand in gives the occurrences of every candidate,
 and the counts of all stretches are summed.
@@ -17,9 +17,10 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -29,11 +30,15 @@ LONGEST = 5
 LEAST_COUNT = 100
 TOP = 2000
 # Bytes of text whose words are kept as one stretch.
-STRETCH = 1 << 23
+STRETCH = 1 << 24
 # Candidates in one trie, which bounds what is broadcast at once.
 TRIE_PHRASES = 1 << 19
 # Size of the filters that tell frequent words and pairs from most others: 8 MB each.
 FILTER_BITS = 1 << 26
+# Phrases are tallied by hashes of this range before they are spelled out.
+BUCKETS = 1 << 40
+# Phrases whose counts travel together.
+SLICE = 512
 # Bits in one row of Spark's bitmap functions.
 BITMAP_ROW = 32_768
 
@@ -46,19 +51,23 @@ def _number_words(seed: int):
     schema = pa.schema([("lang", pa.string()), ("places", pa.binary()), ("numbers", pa.binary()),
                         ("word", pa.string()), ("number", pa.int64()), ("n", pa.int64())])
 
-    def stretch(lang: str, text: bytes) -> pa.RecordBatch:
-        words = pc.split_pattern(pa.array([text.replace(b".", b" . ").decode()]), " ").flatten()
+    def stretch(lang: str, texts: list[bytes]) -> pa.RecordBatch:
+        words = pc.split_pattern(pa.array([b".".join(texts).replace(b".", b" . ").decode()]), " ").flatten()
         words = words.filter(pc.not_equal(words, "")).dictionary_encode()
         places, known = words.indices.to_numpy(), words.dictionary.to_pylist()
+        # Frequent words get small places, whose upper bytes are mostly zero and compress well side by side.
+        counts = np.bincount(places, minlength=len(known))
+        order = np.argsort(-counts, kind="stable")
+        places, known, counts = np.argsort(order)[places], [known[i] for i in order], counts[order]
         prefix = lang.encode() + b"\0"
         numbers = np.array([0 if w == "." else xxh64_intdigest(prefix + w.encode(), seed) | 1 for w in known], np.uint64)
         numbers = numbers.view(np.int64)
-        counts = np.bincount(places, minlength=len(known))
         real = np.flatnonzero(numbers)
         size = len(real) + 1
         empty = [None] * len(real)
+        planes = places.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
         return pa.record_batch([
-            pa.array([lang] * size), pa.array([places.astype("<i4").tobytes(), *empty], pa.binary()),
+            pa.array([lang] * size), pa.array([planes, *empty], pa.binary()),
             pa.array([numbers.tobytes(), *empty], pa.binary()), pa.array([None, *(known[i] for i in real)], pa.string()),
             pa.array([None, *numbers[real].tolist()], pa.int64()), pa.array([None, *counts[real].tolist()], pa.int64())],
             schema=schema)
@@ -75,74 +84,94 @@ def _number_words(seed: int):
                     size[lang] = size.get(lang, 0) + cut
                     rest = rest[cut:]
                     if size[lang] >= STRETCH:
-                        yield stretch(lang, b".".join(waiting.pop(lang)))
+                        yield stretch(lang, waiting.pop(lang))
                         size[lang] = 0
         for lang, texts in waiting.items():
-            yield stretch(lang, b".".join(texts))
+            yield stretch(lang, texts)
     return number
 
 
-def frequent_filter(phrases: DataFrame) -> np.ndarray:
-    """Bits set for the phrases (arrays of word numbers, all of one length) of a table; of fixed size.
+def frequent_filter(tallies: DataFrame) -> np.ndarray:
+    """Bits set for the values of a table's ``bucket`` column; of fixed size.
 
-    Some other phrases share a bit, so the filter keeps all that are in the table and few that are not.
+    Values can share a bit, so the filter passes all that are in the table and few others.
     """
-    length = F.size("phrase")
-    pair = F.shiftrightunsigned(F.get("phrase", F.lit(0)), 1).bitwiseXOR(F.get("phrase", F.lit(1)))
-    bit = F.when(length == 1, F.get("phrase", F.lit(0))).otherwise(pair)
-    bit = F.shiftrightunsigned(bit, 3).bitwiseAND(F.lit(FILTER_BITS - 1))
-    rows = phrases.select(F.floor(bit / BITMAP_ROW).alias("row"), (bit % BITMAP_ROW).alias("bit")).groupBy("row").agg(
+    bit = F.col("bucket").bitwiseAND(F.lit(FILTER_BITS - 1))
+    rows = tallies.select(F.floor(bit / BITMAP_ROW).alias("row"), (bit % BITMAP_ROW).alias("bit")).groupBy("row").agg(
         F.bitmap_construct_agg("bit").alias("bits"))
     found = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in rows.collect():
+    for row in rows.collect():  # at most FILTER_BITS / BITMAP_ROW rows
         found[row["row"] * BITMAP_ROW // 8:][:BITMAP_ROW // 8] = np.frombuffer(row["bits"], np.uint8)
-    return np.unpackbits(found, bitorder="little").astype(bool)
+    return found
+
 
+def _passes(bits: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    at = buckets & (FILTER_BITS - 1)
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
 
-def _passes(bits: np.ndarray, numbers: np.ndarray, run: int) -> np.ndarray:
-    """For every position whether the ``run`` (1 or 2) words from there on pass the filter."""
-    words = numbers.view(np.uint64)
-    mixed = words if run == 1 else (words[:-1] >> np.uint64(1)) ^ words[1:]
-    good = bits[(mixed >> np.uint64(3)) & np.uint64(FILTER_BITS - 1)] & (numbers[:len(mixed)] != 0)
-    if run == 2:
-        good = np.append(good & (numbers[1:] != 0), False)
-    return good
+
+def _joined(buckets: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Buckets of phrases that are one word longer."""
+    mixed = buckets.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed ^ (mixed >> np.uint64(31)) ^ numbers.view(np.uint64)) & np.uint64(BUCKETS - 1)).view(np.int64)
 
 
 def _arrays(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for places, numbers in zip(batch.column(0), batch.column(1)):
-        yield np.frombuffer(places.as_buffer(), "<i4"), np.frombuffer(numbers.as_buffer(), np.int64)
-
+        planes = np.frombuffer(places.as_buffer(), np.uint8).reshape(4, -1)
+        yield np.ascontiguousarray(planes.T).view("<i4").ravel(), np.frombuffer(numbers.as_buffer(), np.int64)
+
+
+def _possible(words: np.ndarray, filters: list[np.ndarray], longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(length, positions, buckets) of the phrases whose words, and pairs if longer, pass the filters."""
+    good = _passes(filters[0], words) & (words != 0)
+    at = np.flatnonzero(good[:-1] & good[1:])
+    pairs = _joined(words[at], words[at + 1])
+    yield 2, at, pairs
+    if longest > 2:
+        real = _passes(filters[1], pairs)
+        at, buckets = at[real], pairs[real]
+        pair = np.zeros(len(words) + LONGEST, bool)
+        pair[at] = True
+        for length in range(3, longest + 1):
+            inside = pair[at + length - 2]
+            at, buckets = at[inside], buckets[inside]
+            buckets = _joined(buckets, words[at + length - 1])
+            yield length, at, buckets
+
+
+def frequent_buckets(stretches: DataFrame, filters: list[np.ndarray], lengths: range, least: int) -> np.ndarray:
+    """Filter of the hashed phrases of ``lengths`` words whose tally, which other phrases can only raise, reaches ``least``."""
+    known = stretches.sparkSession.sparkContext.broadcast(filters)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for places, numbers in _arrays(batch):
+                for length, _, buckets in _possible(numbers[places], known.value, lengths[-1]):
+                    if length in lengths:
+                        yield pa.record_batch([pa.array(a) for a in np.unique(buckets, return_counts=True)], names=["bucket", "n"])
 
-def _counted(phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    width = phrases.shape[1]
-    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(phrases) + 1) * width, pa.int32()), pa.array(phrases.ravel()))
-    return pa.record_batch([lists, pa.array(counts, pa.int64())], names=["phrase", "n"])
+    tallies = stretches.select("places", "numbers").mapInArrow(tally, "bucket long, n long").groupBy("bucket")
+    return frequent_filter(tallies.agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
-def candidates(stretches: DataFrame, shorter: DataFrame, run: int, lengths: range, least: int) -> DataFrame:
-    """Phrases of ``lengths`` words whose runs of ``run`` words are all in ``shorter`` and whose tally reaches ``least``."""
-    bits = stretches.sparkSession.sparkContext.broadcast(np.packbits(frequent_filter(shorter)))
+def candidates(stretches: DataFrame, least: int, words: np.ndarray) -> DataFrame:
+    """Phrases of two and more words that may occur ``least`` times, given the filter of frequent words."""
+    pairs = frequent_buckets(stretches, [words], range(2, 3), least)
+    longer = frequent_buckets(stretches, [words, pairs], range(3, LONGEST + 1), least)
+    known = stretches.sparkSession.sparkContext.broadcast([words, pairs, longer])
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(bits.value).astype(bool)
         for batch in batches:
             for places, numbers in _arrays(batch):
-                good = _passes(known, numbers[places], run)
-                # Positions that begin a possible phrase, and a number for the words from there to the last one seen.
-                at = np.flatnonzero(good)
-                group = places[at].astype(np.int64)
-                for length in range(2, lengths.stop):
-                    inside = good[np.minimum(at + length - run, len(good) - 1)] & (at + length <= len(good))
-                    at, group = at[inside], group[inside]
-                    key = group * len(numbers) + places[at + length - 1]
-                    _, first, group, counts = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-                    if length in lengths and len(first):
-                        words = places[at[first][:, None] + np.arange(length)]
-                        yield _counted(numbers[words], counts)
-
-    tallies = stretches.select("places", "numbers").mapInArrow(propose, "phrase array<long>, n long")
-    return tallies.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("phrase")
+                found = numbers[places]
+                for length, at, buckets in _possible(found, known.value, LONGEST):
+                    at = at[_passes(known.value[min(length, 3) - 1], buckets)]
+                    phrases = np.unique(found[at[:, None] + np.arange(length)], axis=0)
+                    ends = pa.array(np.arange(len(phrases) + 1) * length, pa.int32())
+                    yield pa.record_batch([pa.ListArray.from_arrays(ends, pa.array(phrases.ravel()))], names=["phrase"])
+
+    return stretches.select("places", "numbers").mapInArrow(propose, "phrase array<long>").distinct()
 
 
 class Trie:
@@ -217,34 +246,36 @@ class Trie:
         return totals[self.ends]
 
 
+def _trie_counts(stretches: DataFrame, phrases: list[list[int]]) -> DataFrame:
+    trie = stretches.sparkSession.sparkContext.broadcast(Trie(phrases))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(trie.value.phrases), np.int64)
+        for batch in batches:
+            for arrays in _arrays(batch):
+                total += trie.value.count(*arrays)
+        starts = [n for n in range(0, len(total), SLICE) if total[n:n + SLICE].any()]
+        parts = [total[n:n + SLICE].tobytes() for n in starts]
+        yield pa.record_batch([pa.array(starts, pa.int64()), pa.array(parts, pa.binary())], names=["start", "counts"])
+
+    def add(key: tuple, counts: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(c, np.int64) for c in counts["counts"])
+        return pd.DataFrame({"phrase": [p[p != 0] for p in trie.value.phrases[key[0]:key[0] + SLICE]], "n": total})
+
+    return stretches.select("places", "numbers").mapInArrow(count, "start long, counts binary").groupBy(
+        "start").applyInPandas(add, "phrase array<long>, n long")
+
+
 def occurrences(stretches: DataFrame, phrases: DataFrame) -> DataFrame:
-    """How often every phrase of a table occurs, counted by tries of at most about ``TRIE_PHRASES`` phrases."""
+    """How often every phrase of a table occurs, counted by tries of about ``TRIE_PHRASES`` phrases at most."""
     shards = -(-phrases.count() // TRIE_PHRASES)
     dealt = phrases.withColumn("shard", F.pmod(F.xxhash64("phrase"), F.lit(max(shards, 1))))
-    context, found = phrases.sparkSession.sparkContext, []
+    found = [phrases.select("phrase", F.lit(0).cast("long").alias("n")).limit(0)]
     for shard in range(shards):
         part = [r["phrase"] for r in dealt.where(F.col("shard") == shard).collect()]  # bounded by the shard's size
-        if not part:
-            continue
-        trie = context.broadcast(Trie(part))
-
-        def count(batches: Iterator[pa.RecordBatch], trie=trie) -> Iterator[pa.RecordBatch]:
-            known, total = trie.value, 0
-            for batch in batches:
-                total = total + sum(known.count(*arrays) for arrays in _arrays(batch))
-            if np.any(total):
-                lengths = (known.phrases != 0).sum(1)
-                for length in np.unique(lengths).tolist():
-                    seen = np.flatnonzero((lengths == length) & (total > 0))
-                    yield _counted(known.phrases[seen, :length], total[seen])
-        found.append(stretches.select("places", "numbers").mapInArrow(count, "phrase array<long>, n long"))
-    if not found:
-        return phrases.select("phrase", F.lit(0).cast("long").alias("n"))
-    return reduce(DataFrame.unionByName, found).groupBy("phrase").agg(F.sum("n").alias("n"))
-
-
-def _exact(column: str) -> Column:
-    return F.col(column).cast("decimal(19,0)")
+        if part:
+            found.append(_trie_counts(stretches, part))
+    return reduce(DataFrame.unionByName, found)
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> DataFrame:
@@ -260,20 +291,30 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     seed = 0
     while True:
         numbered = stored(texts.mapInArrow(_number_words(seed), STRETCHES), "numbered-words")
-        words = stored(numbered.where("word is not null").groupBy("lang", "word", "number").agg(F.sum("n").alias("n")),
-                       "word-counts")
-        shared = words.groupBy("number").agg(F.count("*").alias("words"), F.max("n").alias("n"))
-        if shared.where((F.col("words") > 1) & (F.col("n") >= least)).isEmpty():
+        counted, stretches = numbered.where("word is not null"), numbered.where("places is not null")
+        single = stored(counted.groupBy(F.col("number").alias("bucket")).agg(F.sum("n").alias("n")).where(
+            F.col("n") >= least), "frequent-words")
+        possible = stored(candidates(stretches, least, frequent_filter(single)), "candidate-phrases")
+        several = stored(occurrences(stretches, possible).where(F.col("n") >= least), "frequent-phrases")
+        inside = several.select(F.explode("phrase").alias("bucket")).distinct().join(single, "bucket")
+        words = stored(_spelled(counted, frequent_filter(inside)).join(
+            inside.withColumnRenamed("bucket", "number"), "number"), "spelled-words")
+        if words.groupBy("number").count().where("count > 1").isEmpty():
             break
         seed += 1
-    stretches = numbered.where("places is not null")
-    frequent = words.where(F.col("n") >= least)
-    single = frequent.select(F.array("number").alias("phrase"), "n")
-    pairs = stored(candidates(stretches, single, 1, range(2, 3), least), "candidate-pairs")
-    longer = candidates(stretches, pairs, 2, range(3, LONGEST + 1), least)
-    counted = occurrences(stretches, stored(pairs.unionByName(longer), "candidates")).where(F.col("n") >= least)
-    phrases = stored(counted.unionByName(single), "frequent-phrases")
-    return _ranked(phrases, frequent, words.groupBy("lang").agg(F.sum("n").alias("n")), top)
+    phrases = several.unionByName(words.select(F.array("number").alias("phrase"), "n"))
+    return _ranked(phrases, words, counted.groupBy("lang").agg(F.sum("n").alias("n")), top)
+
+
+def _spelled(words: DataFrame, known: np.ndarray) -> DataFrame:
+    """Distinct (lang, word, number) of the words that pass a filter."""
+    bits = words.sparkSession.sparkContext.broadcast(known)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_passes(bits.value, batch.column("number").to_numpy())))
+
+    return words.select("lang", "word", "number").mapInArrow(choose, "lang string, word string, number long").distinct()
 
 
 def _ranked(phrases: DataFrame, words: DataFrame, totals: DataFrame, top: int) -> DataFrame:
