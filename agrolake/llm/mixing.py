@@ -142,11 +142,16 @@ def with_copies(docs: DataFrame, plan: DataFrame, max_repeats: int = MAX_REPEATS
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS) -> DataFrame:
-    """``docs`` as the mix takes them: a document appears once per copy, or not at all."""
-    sized = docs.withColumn("size", word_count())
-    plan = sample_plan(stored(sized.select("doc_id", "source", "size"), "sizes"), weights)
+    """``docs`` as the mix takes them: a document appears once per copy, or not at all.
+
+    Keeps all columns of ``docs``, whatever their names. Documents without words appear once,
+    a null source is one source, and documents with the same id share their luck. An empty
+    table gives no rows.
+    """
+    sized = docs.select("doc_id", "source", word_count().alias("size"), F.struct("*").alias("row"))
+    plan = sample_plan(stored(sized.drop("row"), "sizes"), weights)
     taken = with_copies(sized, plan).where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -58,6 +58,10 @@ def _byte(column: str, position: int):
     return F.shiftrightunsigned(F.col(column), 8 * position).bitwiseAND(F.lit(255))
 
 
+def _digits(fingerprint: Column) -> Column:
+    return F.lpad(F.lower(F.hex(fingerprint)), 16, "0")
+
+
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (u, v) between distinct fingerprints (column ``f``) of at most ``max_bits`` differing bits.
 
@@ -128,22 +132,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(smallest, "root").select("f", "component_id")
     return hashed.join(groups, "f").select(
-        "doc_id", F.lpad(F.lower(F.hex("f")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", _digits(F.col("f")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The document with the smallest doc_id of each group, with all its columns.
 
-    Of repeated rows of that document one stays. Documents without an id all stay,
-    since nothing tells them apart.
+    Of repeated rows of that document one stays. Documents without an id all stay, since
+    nothing tells them apart. Different texts under one id are judged each for itself.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = stored(groups.where("doc_id <> component_id").select("doc_id", "fingerprint").distinct(), "copies")
     repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
     repeated = stored(repeated, "repeated-ids")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
+    once = docs.join(repeated, "doc_id", "left_anti").join(copies, "doc_id", "left_anti")
+    rows = docs.join(repeated, "doc_id", "left_semi").select(
+        F.struct(*docs.columns).alias("row"), "doc_id", _digits(simhash(shingle_words)("text")).alias("fingerprint"))
+    rows = rows.join(copies, ["doc_id", "fingerprint"], "left_anti").dropDuplicates(["doc_id", "fingerprint"])
+    return once.select(docs.columns).unionByName(rows.select("row.*"))
 
 
 def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ END_ID = 1
 NUMBERING_GROUPS = 64
 # Lengths counted as frequent when combinations of three and more are listed.
 FREQUENT = 24
+# Pieces that a task holds before it hands them on.
+PIECES_PER_BATCH = 512
 # How byte-level vocabularies split text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -77,8 +79,9 @@ def pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_tokenizer(tokenizer_path)
+        rows = [[] for _ in fields]
+        full = lambda: pa.record_batch([pa.array(values, f.type) for values, f in zip(rows, schema)], schema=schema)
         for batch in batches:
-            rows = [[] for _ in fields]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
                 for start in range(0, len(ids), window):
@@ -86,7 +89,10 @@ def pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: i
                     for out, value in zip(rows, (doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids),
                                                  piece.astype("i4"))):
                         out.append(value)
-            yield pa.record_batch([pa.array(values, f.type) for values, f in zip(rows, schema)], schema=schema)
+                    if len(rows[0]) >= PIECES_PER_BATCH:
+                        yield full()
+                        rows = [[] for _ in fields]
+        yield full()
 
     ddl = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * keep_ids
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, ddl)
@@ -161,9 +167,10 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, keep_ids: b
     """Every piece of every document with its sequence_id and offset in that sequence.
 
     A null text is an empty one, which is its end id alone. Repeated rows are packed as
-    often as they occur. An empty table gives no rows.
+    often as they occur. An empty table gives no rows. Sequence ids are unique but have gaps.
     """
-    cut = stored(pieces(docs, tokenizer_path, window, keep_ids=keep_ids), "pieces")
+    every = stored(pieces(docs, tokenizer_path, window, keep_ids=keep_ids), "pieces")
+    cut = every.where(F.col("length") < window)  # a full window is a sequence as it is
     group = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(NUMBERING_GROUPS)).alias("part")
     counts = stored(cut.groupBy("length", group).count(), "length-counts")
     histogram = np.zeros(window + 1, np.int64)
@@ -194,11 +201,15 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, keep_ids: b
         F.broadcast(plan), (F.col("length") == F.col("at_length")) & (F.col("number") >= F.col("first"))
         & (F.col("number") < F.col("past")))
     nth = F.col("number") - F.col("first")
-    return placed.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens",
-        (F.col("first_sequence") + F.floor(nth / F.col("uses"))).cast("long").alias("sequence_id"),
-        (F.col("first_offset") + nth % F.col("uses") * F.col("length")).cast("long").alias("offset"),
-        *(["ids"] if keep_ids else []))
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    ids = ["ids"] * keep_ids
+    tails = placed.select(
+        *columns, (F.col("first_sequence") + F.floor(nth / F.col("uses"))).cast("long").alias("sequence_id"),
+        (F.col("first_offset") + nth % F.col("uses") * F.col("length")).cast("long").alias("offset"), *ids)
+    whole = every.where(F.col("length") == window).select(
+        *columns, (F.lit(sequence) + F.monotonically_increasing_id()).alias("sequence_id"),
+        F.lit(0).cast("long").alias("offset"), *ids)
+    return tails.unionByName(whole)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

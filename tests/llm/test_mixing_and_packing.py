@@ -37,6 +37,13 @@ def test_targets_stop_at_the_most_repeats(spark):
     assert found == pytest.approx({"a": 30.0, "b": 800.0, None: 270.0})
 
 
+def test_mix_keeps_columns_of_any_name(spark):
+    docs = rows.documents(spark).withColumns({"target": F.lit("x"), "size": F.lit(-1), "copies": F.col("doc_id")})
+    mixed = mixing.mix(docs)
+    assert mixed.columns == docs.columns
+    assert mixed.select("target", "size").distinct().collect() == [("x", -1)]
+
+
 def test_mix_of_nothing(spark):
     assert mixing.mix(rows.none(spark)).count() == 0
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from agrolake.llm import near_duplicates as nd
 from tests.llm import rows
@@ -51,3 +52,10 @@ def test_copies_group_and_one_stays(spark):
 def test_short_text_is_one_shingle():
     assert nd.text_simhash("One TWO", 3) == nd.text_simhash("one  two", 3) != 0
     assert nd.text_simhash(None, 3) == nd.text_simhash(" ", 3) == 0
+
+
+def test_a_clean_text_outlives_a_copy_with_its_id(spark):
+    texts = [(1, rows.prose(1)), (7, rows.prose(1)), (7, rows.prose(2)), (7, rows.prose(2)), (8, rows.prose(3))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = nd.drop_near_duplicates(docs.withColumn("fingerprint", F.lit(0)))
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == [texts[0], texts[2], texts[4]]
