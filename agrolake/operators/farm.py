@@ -104,3 +104,29 @@ def task_quantity_per_hectare(tasks: DataFrame, fields: DataFrame) -> DataFrame:
         total.alias("total_quantity_sum"), area.alias("area_ha_sum"),
         (total.cast("double") / area.cast("double")).alias("quantity_per_ha"),
         F.sum(F.col("tasks") - F.when(counts, F.col("counted")).otherwise(0)).alias("left_out_count"))
+
+
+def field_season_mart(fields: DataFrame, seasons: DataFrame, tasks: DataFrame, weather: DataFrame, topsoil: DataFrame,
+                      scenes: DataFrame) -> DataFrame:
+    """One row per field and season that tasks name, with what is known of them.
+
+    ``weather`` is daily per field, ``topsoil`` one profile per field and ``scenes`` the
+    processed scenes. Every part is reduced to one row per field and season or year before
+    it is joined; a missing part gives zero counts and NULL values, never a missing row.
+    """
+    # The crop that most tasks name, ties to the smallest id.
+    crops = tasks.groupBy("field_id", "season_id", "crop_id").agg(F.count("*").alias("n"))
+    named = F.when(F.col("crop_id").isNotNull(), F.struct(-F.col("n"), "crop_id"))
+    work = crops.groupBy("field_id", "season_id").agg(F.sum("n").alias("task_count"), F.min_by("crop_id", named).alias("crop_id"))
+    yearly = weather.groupBy("field_id", F.year("day").alias("season")).agg(
+        F.count("*").alias("weather_days"), F.sum("precipitation_sum").alias("precipitation_sum"),
+        F.avg("air_temperature_avg").alias("air_temperature_avg"))
+    mean = F.col("indices_ndvi_mean")
+    peak = F.max(F.when(~F.isnan(mean) & (F.abs(mean) < float("inf")), mean))
+    seen = scenes.groupBy("field_id", F.year("interval_to").alias("season")).agg(
+        F.count("*").alias("scene_count"), peak.alias("ndvi_peak"))
+    soil = topsoil.select("field_id", "clay", "phh2o")
+    rows = fields.select("field_id", "field_name", "area_ha").join(work, "field_id").join(
+        seasons.select("season_id", "season"), "season_id")
+    rows = rows.join(yearly, ["field_id", "season"], "left").join(seen, ["field_id", "season"], "left").join(soil, "field_id", "left")
+    return rows.fillna(0, ["weather_days", "scene_count"])

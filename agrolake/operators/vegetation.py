@@ -124,7 +124,7 @@ def scene_checks(catalogue: DataFrame, tiles: DataFrame, sidecars: DataFrame) ->
               .when(~has_image, "missing_image")
               .when(~has_sidecar, "missing_sidecar")
               .when(~F.col("is_valid"), "invalid_time_range"))
-    return joined.select("sat_metadata_id", "field_id", "image_path", "interval_from", "interval_to",
+    return joined.select("sat_metadata_id", "field_id", "image_path", "response_meta_path", "interval_from", "interval_to",
                          reason.alias("reason"), F.col("created_on").alias("catalogue_created_on"))
 
 
@@ -151,7 +151,8 @@ def vegetation_indices(catalogue: DataFrame, tiles: DataFrame, sidecars: DataFra
         (loaded_at(run_ts) if processed_at is None else processed_at).alias("created_on"),
     )
     rejects = checked.filter(F.col("reason").isNotNull()).select(
-        "sat_metadata_id", "field_id", "reason", loaded_at(run_ts).alias("created_on"))
+        "sat_metadata_id", "field_id", "image_path", "response_meta_path", "catalogue_created_on", "reason",
+        loaded_at(run_ts).alias("created_on"))
     return rows, rejects
 
 
@@ -284,6 +285,38 @@ def scene_cloud_share(scene_keys: DataFrame, tiles: DataFrame) -> DataFrame:
         F.when(total > 0, F.col("no_data_count") / total).alias("no_data_share"))
 
 
+def finite_ndvi(scenes: DataFrame) -> DataFrame:
+    """Scenes whose mean NDVI is a finite number."""
+    mean = F.col("indices_ndvi_mean")
+    return scenes.filter(mean.isNotNull() & ~F.isnan(mean) & (F.abs(mean) < float("inf")))
+
+
+def task_vegetation_response(tasks: DataFrame, scenes: DataFrame) -> DataFrame:
+    """Every task with its field's last usable scene before the due date and the first one after it.
+
+    Scenes are reduced to one per field and day and tasks to their distinct fields and days
+    first. What is left to sort for a field is bounded by the calendar, so a field with most
+    of the scenes or tasks costs no more than another. Of scenes at one time the smallest
+    image path counts. A side without a scene is NULL.
+    """
+    scene = F.struct("image_path", F.col("indices_ndvi_mean").alias("ndvi"))
+    late = F.struct(-F.unix_micros(F.col("interval_to").cast("timestamp")), "image_path")
+    days = finite_ndvi(scenes).filter("interval_to is not null").groupBy(
+        "field_id", F.to_date("interval_to").alias("day")).agg(
+        F.min_by(scene, late).alias("last"), F.min_by(scene, F.struct("interval_to", "image_path")).alias("first"))
+    asked = tasks.filter("due_date is not null").select("field_id", F.col("due_date").alias("day")).distinct()
+    known = asked.join(days, ["field_id", "day"], "full")
+    of_field = Window.partitionBy("field_id")
+    earlier = of_field.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    later = of_field.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    sides = known.select("field_id", F.col("day").alias("due_date"), F.last("last", ignorenulls=True).over(earlier).alias("before"),
+                         F.last("first", ignorenulls=True).over(later).alias("after"))
+    return tasks.select("field_task_id", "field_id", "due_date").join(sides, ["field_id", "due_date"], "left").select(
+        "field_task_id", F.col("before.image_path").alias("image_before"), F.col("before.ndvi").alias("ndvi_before"),
+        F.col("after.image_path").alias("image_after"), F.col("after.ndvi").alias("ndvi_after"),
+        (F.col("after.ndvi") - F.col("before.ndvi")).alias("ndvi_change"))
+
+
 def season_ndvi_peak(scenes: DataFrame, seasons: DataFrame) -> DataFrame:
     """Per field and season the scene of that calendar year with the highest finite NDVI mean.
 
@@ -291,8 +324,7 @@ def season_ndvi_peak(scenes: DataFrame, seasons: DataFrame) -> DataFrame:
     without such a scene have no row.
     """
     mean = F.col("indices_ndvi_mean")
-    finite = scenes.filter(mean.isNotNull() & ~F.isnan(mean) & (F.abs(mean) < float("inf")))
-    dated = finite.join(seasons, F.year("interval_to") == F.col("season"))
+    dated = finite_ndvi(scenes).join(seasons, F.year("interval_to") == F.col("season"))
     best = F.min_by(F.struct("image_path", F.to_date("interval_to").alias("peak_date"), mean.alias("ndvi_mean")),
                     F.struct(-mean, "interval_to", "image_path"))
     return dated.groupBy("field_id", "season_id", "season").agg(best.alias("peak")).select(

@@ -323,7 +323,50 @@ SELECT meteo_location_id, CAST(meteo_time AS DATE) AS day, count(*) AS hours,
        avg(soil_temperature_10cm::DOUBLE) AS soil_temperature_10cm_avg
 FROM latest GROUP BY ALL"""
 
+NEAREST_METEO_LOCATION_SQL = r"""
+WITH f AS (
+  SELECT field_id, meteo_location_id, regexp_extract_all(regexp_extract(centroid_coordinates_wkt,
+    '^POINT\s*\(\s*[-.0-9]+\s+[-.0-9]+\s*\)'), '[-.0-9]+') AS p FROM farm_fields
+), l AS (
+  SELECT meteo_location_id AS id, regexp_extract_all(regexp_extract(meteo_coordinates_wkt,
+    '^POINT\s*\(\s*[-.0-9]+\s+[-.0-9]+\s*\)'), '[-.0-9]+') AS p FROM meteo_locations
+), pairs AS (
+  SELECT field_id, meteo_location_id, id, TRY_CAST(f.p[1] AS DOUBLE) AS x, TRY_CAST(f.p[2] AS DOUBLE) AS y,
+         TRY_CAST(l.p[1] AS DOUBLE) AS u, TRY_CAST(l.p[2] AS DOUBLE) AS v FROM f, l
+), d AS (
+  SELECT field_id, meteo_location_id, id, CAST(round(2 * 6371008.8 * asin(sqrt(
+    pow(sin(radians(v - y) / 2), 2) + cos(radians(y)) * cos(radians(v)) * pow(sin(radians(u - x) / 2), 2)))) AS BIGINT) AS m
+  FROM pairs WHERE abs(x) <= 180 AND abs(u) <= 180 AND abs(y) <= 90 AND abs(v) <= 90
+)
+SELECT field_id, arg_min(id, (m, id)) AS nearest_location_id, min(m) AS nearest_m,
+       any_value(meteo_location_id) AS assigned_location_id, min(m) FILTER (WHERE id = meteo_location_id) AS assigned_m
+FROM d GROUP BY field_id"""
+
+FIELD_SOIL_MOISTURE_DEFICIT_SQL = """
+WITH h AS (
+  SELECT meteo_location_id, meteo_landing_id, created_on, unnest(from_json(agro_meteo_data->'hours', '["JSON"]')) AS h
+  FROM agro_meteo_data
+), latest AS (
+  SELECT meteo_location_id, (h->'soilMoisture'->>'sg')::DECIMAL(18,6) AS moisture,
+         CAST(substr(h->>'time', 1, 19) AS TIMESTAMP) AS meteo_time
+  FROM h QUALIFY row_number() OVER (PARTITION BY meteo_location_id, substr(h->>'time', 1, 19)
+                                    ORDER BY created_on DESC, meteo_landing_id DESC) = 1
+), days AS (
+  SELECT meteo_location_id, CAST(meteo_time AS DATE) AS day, sum(moisture) AS total, count(moisture) AS n
+  FROM latest WHERE moisture IS NOT NULL GROUP BY ALL
+), judged AS (
+  SELECT f.field_id, d.day, d.total, d.n,
+         (SELECT arg_max(t.crop_id, (t.due_date, t.field_task_id)) FROM field_tasks t WHERE t.field_id = f.field_id
+          AND t.crop_id IS NOT NULL AND t.due_date <= d.day) AS crop_id
+  FROM farm_fields f JOIN days d ON d.meteo_location_id = f.meteo_location_id
+)
+SELECT field_id, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS judged_days,
+       count(*) FILTER (WHERE total < min_soil_moisture * n) AS deficit_days
+FROM judged JOIN crop_moisture_limits USING (crop_id) WHERE min_soil_moisture IS NOT NULL GROUP BY ALL"""
+
 REFERENCE_SQL = {
+    "nearest_meteo_location": NEAREST_METEO_LOCATION_SQL,
+    "field_soil_moisture_deficit": FIELD_SOIL_MOISTURE_DEFICIT_SQL,
     "daily_agro_weather_by_location": DAILY_AGRO_WEATHER_BY_LOCATION_SQL,
     "scene_cloud_share": SCENE_CLOUD_SHARE_SQL,
     "field_weather_anomalies": FIELD_WEATHER_ANOMALIES_SQL,

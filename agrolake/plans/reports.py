@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from agrolake.functions.documents import WEATHER_MEASURES, parse_hours
 from agrolake.functions.load_columns import load_id, loaded_at, wall_clock
 from agrolake.functions.paths import rewrite_zone_path
-from agrolake.operators import farm, loads, scenes, soil, vegetation, weather
-from agrolake.plans import catalog, zone_jobs
+from agrolake.functions.points import wkt_point
+from agrolake.operators import farm, loads, moisture, places, scenes, soil, vegetation, weather
+from agrolake.plans import catalog, runs, zone_jobs
 from agrolake.sources import requests
 from agrolake.sources import tables as T
 from agrolake.sources.tables import read_source
@@ -375,6 +376,44 @@ def task_quantity_per_hectare(spark: SparkSession, source_dir: str) -> DataFrame
     return farm.task_quantity_per_hectare(*_src(spark, source_dir, "field_tasks", "farm_fields"))
 
 
+def task_vegetation_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NDVI of the field before and after every task, to judge the work's effect."""
+    (tasks,) = _src(spark, source_dir, "field_tasks")
+    return vegetation.task_vegetation_response(tasks, processed_scenes(spark, source_dir))
+
+
+def field_soil_moisture_deficit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days per field and month on which the soil is drier than the crop on it needs."""
+    fields, tasks, raw, limits = _src(spark, source_dir, "farm_fields", "field_tasks", "agro_meteo_data",
+                                      "crop_moisture_limits")
+    hourly = weather.hourly_agro_weather(raw, keep=("meteo_landing_id",))
+    return moisture.field_moisture_deficit(fields, tasks, weather.latest_per_hour(hourly, weather.AGRO_MEASURES), limits)
+
+
+def field_season_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crop, work, weather, soil and vegetation of every field and season, written as one warehouse table."""
+    fields, seasons, tasks = _src(spark, source_dir, "farm_fields", "seasons", "field_tasks")
+    mart = farm.field_season_mart(fields, seasons, tasks, field_daily_weather(spark, source_dir),
+                                  field_topsoil(spark, source_dir), processed_scenes(spark, source_dir))
+    return _lake(spark, "field_season_mart").staging.replace("field_season_mart", mart, T.FIELD_SEASON_MART,
+                                                             Run().next_entry())
+
+
+def farm_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References between the farm tables that name nothing, counted on freshly loaded replicas."""
+    lake = _lake(spark, "farm_load_audit")
+    runs.load_farm_replicas({name: read_source(spark, source_dir, name) for name in runs.FARM_TABLES}, lake.exploration, Run())
+    return runs.audit_references(lake.exploration)
+
+
+def nearest_meteo_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each field's nearest weather location beside its assigned one, to fill gaps and spot wrong assignments."""
+    fields, locations = _src(spark, source_dir, "farm_fields", "meteo_locations")
+    point = wkt_point(F.col("centroid_coordinates_wkt"))
+    placed = fields.select("field_id", "meteo_location_id", point["lon"].alias("lon"), point["lat"].alias("lat"))
+    return places.nearest_meteo_location(placed, requests.location_points(locations).drop("is_valid"))
+
+
 # ---------------------------------------------------------------- replays
 
 # Days replayed by the daily flattening replay, and its run clock.

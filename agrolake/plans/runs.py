@@ -6,6 +6,8 @@ per step.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +55,40 @@ def dimension_sources(src: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return found
 
 
+FARM_TABLES = ["field_tasks", "farm_fields", "varieties", "agrotechnical_operations", "agents", "crops",
+               "meteo_locations", "seasons", "farm_lookups"]
+
+
+def load_farm_replicas(src: dict[str, DataFrame], zone: Zone, run: Run) -> list[tuple[str, int]]:
+    """Load all thirteen replicas, what others refer to first: dimensions, then fields, field tasks last."""
+    specs = catalog.OTHER_REPLICAS + catalog.FARM_REPLICAS
+    return replicate_farm_database(src | dimension_sources(src), zone, run, specs)
+
+
+def audit_references(zone: Zone) -> DataFrame:
+    """Per reference between the replicas: rows, NULL ids, and rows and distinct ids that name nothing.
+
+    Columns: table_name, column_name, row_count, null_count, orphan_count, orphan_ids. Ids are
+    counted before they are looked up, so a frequent one is a single row by then.
+    """
+    specs = {spec.key: spec for spec in catalog.OTHER_REPLICAS + catalog.FARM_REPLICAS}
+    audits = []
+    for spec in specs.values():
+        for column in spec.schema.fieldNames():
+            if column == spec.key or column not in specs:
+                continue
+            named = specs[column]
+            ids = zone.read(spec.name, spec.schema).groupBy(F.col(column).alias("id")).agg(F.count("*").alias("n"))
+            known = zone.read(named.name, named.schema).select(F.col(column).alias("id")).distinct().withColumn("known", F.lit(True))
+            orphan = F.col("id").isNotNull() & F.col("known").isNull()
+            total = lambda of: F.coalesce(F.sum(of), F.lit(0)).cast("long")
+            audits.append(ids.join(known, "id", "left").agg(
+                total("n").alias("row_count"), total(F.when(F.col("id").isNull(), F.col("n"))).alias("null_count"),
+                total(F.when(orphan, F.col("n"))).alias("orphan_count"), F.count_if(orphan).alias("orphan_ids")).select(
+                F.lit(spec.source).alias("table_name"), F.lit(column).alias("column_name"), "*"))
+    return reduce(DataFrame.unionByName, audits)
+
+
 def farm_to_staging(lake: Lake, run: Run) -> list[tuple[str, str, int]]:
     """Thirteen snapshots by full refresh, then four increments by mark, one by one."""
     done = []
@@ -103,14 +139,15 @@ def load_scenes(src: dict[str, DataFrame], lake: Lake, run: Run) -> list[tuple[s
 
 
 def run_zone_day(src: dict[str, DataFrame], lake: Lake, run: Run,
-                 transport: Transport = archived_reply) -> list[tuple[str, str, int]]:
+                 services: dict[str, Transport] | None = None) -> list[tuple[str, str, int]]:
     """One day of zone loads in clock order; returns (step, table, rows) per step.
 
     01:00 farm replicas; 01:15-01:45 the services are asked for every pending field
     and every weather location, and their replies land; 08:00 landing to raw; 09:00 raw
     to exploration; then the scene steps; 11:00 warehouse staging; 20:00 landing purge,
-    only after promotion succeeded. ``transport`` sends a request; each request also
-    carries the latest reply that ``src`` holds for its point, which the default returns.
+    only after promotion succeeded. ``services`` holds what sends a request to the services
+    ``soil_data``, ``meteo_data`` and ``agro_meteo_data``. Without it the latest reply that
+    ``src`` holds for a point answers in their place.
     Re-running a day with the same ``run`` clock rewrites that day's entries.
     """
     replicated = replicate_farm_database(src, lake.exploration, run)
@@ -118,12 +155,16 @@ def run_zone_day(src: dict[str, DataFrame], lake: Lake, run: Run,
     report = [("replicate", t, n) for t, n in replicated]
 
     def ask_soil(points: DataFrame) -> DataFrame:
+        if services:
+            return enrich_points(points, services["soil_data"], "field_id")
         return enrich_points(with_archive(points, src["soil_responses"], "field_id", "soil_grid_data",
-                                          ["fetched_at", "response_id"]), transport, "field_id")
+                                          ["fetched_at", "response_id"]), archived_reply, "field_id")
 
     def land_weather(name: str, points: DataFrame) -> DataFrame:
-        asked = with_archive(points, src[name], "meteo_location_id", name, ["created_on", "meteo_landing_id"])
-        return zone_jobs.fetch_and_land(asked, transport, "meteo_location_id", lake.landing, name, name, run)[0]
+        if not services:
+            points = with_archive(points, src[name], "meteo_location_id", name, ["created_on", "meteo_landing_id"])
+        transport = services[name] if services else archived_reply
+        return zone_jobs.fetch_and_land(points, transport, "meteo_location_id", lake.landing, name, name, run)[0]
 
     landing_soil, _, flags = zone_jobs.fetch_soil(src["farm_fields"], ask_soil, lake.landing, run)
     locations, day = src["meteo_locations"], run.run_ts.date()
@@ -163,19 +204,21 @@ def run_zone_day(src: dict[str, DataFrame], lake: Lake, run: Run,
     return report
 
 
-def daily_zone_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_zone_run(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """One day of the zone loads over the landed tables in ``source_dir``.
 
-    The landed reply tables answer in place of the services.
+    The landed reply tables answer in place of the services. ``root`` is the folder of a
+    lake that lasts, to which a later run only adds what is new; without it the run starts
+    an empty lake in the shared folder.
     """
-    lake = Lake(spark, shared_folder(spark, "daily_zone_run"))
+    lake = Lake(spark, root or shared_folder(spark, "daily_zone_run"))
     return _report(spark, run_zone_day(_sources(spark, source_dir), lake, Run()))
 
 
-def farm_to_staging_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def farm_to_staging_run(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Replicas and exploration tables from ``source_dir``, then the warehouse staging load."""
     src = _sources(spark, source_dir)
-    lake = Lake(spark, shared_folder(spark, "farm_to_staging_run"))
+    lake = Lake(spark, root or shared_folder(spark, "farm_to_staging_run"))
     run = Run()
     replicate_farm_database(src, lake.exploration, run)
     replicate_farm_database(dimension_sources(src), lake.exploration, run, catalog.OTHER_REPLICAS)
@@ -187,7 +230,7 @@ def farm_to_staging_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return _report(spark, farm_to_staging(lake, run))
 
 
-def satellite_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+def satellite_chain(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Promote the landed catalogue, archive scene files, publish, compute indices, purge."""
-    lake = Lake(spark, shared_folder(spark, "satellite_chain"))
+    lake = Lake(spark, root or shared_folder(spark, "satellite_chain"))
     return _report(spark, load_scenes(_sources(spark, source_dir), lake, Run()))

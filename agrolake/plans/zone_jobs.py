@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from agrolake.functions.load_columns import load_id, loaded_at
+from agrolake.functions.load_columns import load_id, loaded_at, wall_clock
 from agrolake.functions.paths import rewrite_zone_path
 from agrolake.operators import loads, scenes, soil, vegetation, weather
 from agrolake.plans.catalog import Increment, Replica, Snapshot
@@ -260,6 +260,46 @@ def load_hourly(raw: DataFrame, zone: Zone, name: str, run: Run, granularity: st
     return zone.append(name, rows, schema, entry)
 
 
+def backfill_hourly(raw: DataFrame, zone: Zone, name: str, run: Run) -> DataFrame:
+    """Append the hours of every raw document that never entered the hourly table.
+
+    The date mark skips a document loaded later on the day of the last load, for good. What
+    entered is told by the table itself: its rows carry the location and load time of their
+    document, and documents that share both were taken or skipped together. A second run
+    appends nothing.
+    """
+    entry = run.next_entry()
+    agro = name == "hourly_agro_meteo_data"
+    schema = T.HOURLY_AGRO_METEO_DATA if agro else T.HOURLY_METEO_DATA
+    entered = zone.read(name, schema, before=entry).select(
+        F.col("meteo_location_id").alias("location"), F.col("created_on").alias("loaded")).distinct()
+    skipped = raw.join(entered, raw["meteo_location_id"].eqNullSafe(entered["location"])
+                       & raw["created_on"].eqNullSafe(entered["loaded"]), "left_anti")
+    rows = weather.hourly_agro_weather(skipped) if agro else weather.hourly_weather(skipped)
+    return zone.append(name, rows, schema, entry)
+
+
+def land_weather_documents(documents: DataFrame, lake: Lake, run: Run) -> DataFrame:
+    """Append weather documents to the landing table as they came."""
+    return lake.landing.append("meteo_data", documents, T.RAW_METEO, run.next_entry())
+
+
+def move_weather(lake: Lake, run: Run, staging: Increment) -> dict[str, int]:
+    """Take all landed weather documents to raw, hourly and staging tables, then purge landing; rows per step.
+
+    The tables last between runs. What an earlier run landed before it broke off is promoted
+    with the rest, and landing is purged only after that. A run broken off later is
+    continued too: each step finds what its own target table lacks.
+    """
+    landed = lake.landing.read("meteo_data", T.RAW_METEO, before=run.next_entry())
+    promoted = promote(landed, lake.raw, "meteo_data", ["meteo_landing_id", "meteo_location_id"], T.RAW_METEO, run, True)
+    hourly = load_hourly(lake.raw.read("meteo_data", T.RAW_METEO), lake.exploration, "hourly_meteo_data", run)
+    staged = stage_increment(lake.exploration.read("hourly_meteo_data", T.HOURLY_METEO_DATA), lake.staging, staging, run)
+    done = {"promote": promoted.count(), "flatten": hourly.count(), "stage": staged.count()}
+    purge(lake.landing, "meteo_data", T.RAW_METEO, run)
+    return done
+
+
 def load_soil_profile(raw: DataFrame, zone: Zone, run: Run) -> DataFrame:
     """Append soil profiles for fields the profile table does not hold yet."""
     entry = run.next_entry()
@@ -279,8 +319,10 @@ def publish_catalogue(raw: DataFrame, zone: Zone, run: Run) -> DataFrame:
 
 def compute_vegetation_indices(catalogue: DataFrame, tiles: DataFrame, sidecars: DataFrame,
                                zone: Zone, run: Run) -> tuple[DataFrame, DataFrame]:
-    """Index rows for catalogue rows loaded after the latest processing time.
+    """Index rows for catalogue rows loaded after the latest processing time and for those rejected before.
 
+    A file can arrive after a run has missed it, so the rejects table is the list of scenes
+    still to be done: each run takes them up again and leaves there what it can't process.
     Rows and rejects are each written once per run; the run time is both the
     processing time of the new rows and the clock compared with load times.
     The per-row checks (small: one row per picked catalogue row) are
@@ -291,12 +333,16 @@ def compute_vegetation_indices(catalogue: DataFrame, tiles: DataFrame, sidecars:
     entry = run.next_entry()
     index = zone.read("vegetation_indices", T.VEGETATION_INDICES, before=entry)
     mark = loads.high_water_mark(index, default=EARLIEST)
-    picked = scenes.unprocessed_scenes(catalogue, mark)
+    waiting = zone.read("vegetation_rejects", T.VEGETATION_REJECTS, before=entry).drop("created_on").withColumnRenamed(
+        "catalogue_created_on", "created_on")
+    # While nothing was indexed, the catalogue itself still gives the rejected rows.
+    waiting = waiting.filter(F.col("created_on") <= wall_clock(mark)).select(*scenes.CATALOGUE_COLUMNS)
+    picked = scenes.unprocessed_scenes(catalogue, mark).unionByName(waiting)
     checked = stored(vegetation.scene_checks(picked, tiles, sidecars), "scene-checks")
     wanted = checked.filter(F.col("reason").isNull()).select("image_path").distinct()
     if mark != EARLIEST:
         tiles = tiles.join(wanted, "image_path", "left_semi")
     rows, rejects = vegetation.vegetation_indices(picked, tiles, sidecars, run.run_ts, checked=checked)
     written = zone.append("vegetation_indices", rows, T.VEGETATION_INDICES, entry)
-    rejected = zone.append("vegetation_rejects", rejects, T.VEGETATION_REJECTS, run.next_entry())
+    rejected = zone.replace("vegetation_rejects", rejects, T.VEGETATION_REJECTS, run.next_entry())
     return written, rejected

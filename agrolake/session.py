@@ -48,7 +48,9 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="agrolake", description="Run one agrolake job over landed tables.")
     parser.add_argument("job", choices=sorted(jobs()))
     parser.add_argument("source_dir")
+    parser.add_argument("--root", help="folder of a lake or stream that lasts between runs, for jobs that keep one")
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
     args = parser.parse_args(argv)
     spark = build_session(f"agrolake-{args.job}")
-    jobs()[args.job](spark, args.source_dir).show(args.show, truncate=False)
+    kept = {"root": args.root} if args.root else {}
+    jobs()[args.job](spark, args.source_dir, **kept).show(args.show, truncate=False)

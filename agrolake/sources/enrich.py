@@ -27,17 +27,23 @@ Transport = Callable[[dict], str]
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """GET ``url`` with the request's parameters; optional key in a header."""
+    """GET ``url`` with the parameters a service expects; optional key in a header.
+
+    ``parameters`` names the request column behind each parameter; no other column is sent.
+    """
 
     url: str
+    parameters: dict[str, str]
     key: str | None = None
     key_header: str = "Authorization"
     timeout: float = 30.0
 
+    def address(self, request: dict) -> str:
+        sent = {name: request[column] for name, column in self.parameters.items() if request[column] is not None}
+        return f"{self.url}?{urllib.parse.urlencode(sent, doseq=True)}"
+
     def __call__(self, request: dict) -> str:
-        params = {k: v for k, v in request.items() if k != "entity_id" and v is not None}
-        query = urllib.parse.urlencode(params, doseq=True)
-        req = urllib.request.Request(f"{self.url}?{query}")
+        req = urllib.request.Request(self.address(request))
         if self.key:
             req.add_header(self.key_header, self.key)
         with urllib.request.urlopen(req, timeout=self.timeout) as resp:

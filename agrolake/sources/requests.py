@@ -22,6 +22,9 @@ WEATHER_PARAMS = "airTemperature,pressure,humidity,precipitation"
 AGRO_WEATHER_PARAMS = "soilMoisture,soilMoisture10cm,soilTemperature,soilTemperature10cm"
 # Statistic requested from the soil service.
 SOIL_VALUE_STAT = "mean"
+# Parameters of the services and the request columns they are taken from.
+SOIL_PARAMETERS = {"lon": "lon", "lat": "lat", "property": "properties", "depth": "depths", "value": "value_stat"}
+WEATHER_PARAMETERS = {name: name for name in ("lat", "lng", "params", "start", "end", "source")}
 
 
 def pending_fields(fields: DataFrame) -> DataFrame:

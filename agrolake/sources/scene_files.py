@@ -31,8 +31,8 @@ def npy_bands(content: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def file_path(path_col: str = "path"):
-    """``binaryFile`` paths without the ``file:`` scheme, as catalogue rows name them."""
-    return F.regexp_replace(F.col(path_col), r"^file:", "")
+    """``binaryFile`` paths without file system and host, as catalogue rows name them."""
+    return F.regexp_replace(F.col(path_col), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
 
 
 def _tiler(decoder: Decoder, tile: int):

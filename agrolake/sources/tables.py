@@ -141,7 +141,8 @@ VEGETATION_INDICES = schema(
     "created_on timestamp_ntz"
 )
 VEGETATION_REJECTS = schema(
-    "sat_metadata_id bigint, field_id bigint, reason string, created_on timestamp_ntz"
+    "sat_metadata_id bigint, field_id bigint, image_path string, response_meta_path string, "
+    "catalogue_created_on timestamp_ntz, reason string, created_on timestamp_ntz"
 )
 ENRICHMENT_REJECTS = schema("feed string, entity_id bigint, point_text string")
 
@@ -149,8 +150,15 @@ FARM_LOOKUPS = schema(
     "lookup_id bigint, agent_type_id bigint, agro_organization_id bigint, agrotechnical_operation_group_id bigint, "
     "measurement_unit_id bigint, production_type_id bigint, lookup_name string")
 AGENTS = schema("agent_id bigint, agent_type_id bigint, agent_name string")
+CROP_MOISTURE_LIMITS = schema("crop_id bigint, min_soil_moisture decimal(4,3)")
 SEASONS = schema("season_id bigint, season int, season_label string")
 
+# One row per field and season, for reports and models.
+FIELD_SEASON_MART = schema(
+    "field_id bigint, season_id bigint, field_name string, area_ha decimal(11,2), season int, task_count bigint, "
+    "crop_id bigint, weather_days bigint, precipitation_sum double, air_temperature_avg double, clay decimal(5,2), "
+    "phh2o decimal(5,2), scene_count bigint, ndvi_peak double")
+
 SOURCE_SCHEMAS: dict[str, StructType] = {
     "crops": CROPS,
     "varieties": VARIETIES,
@@ -167,6 +175,7 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "farm_lookups": FARM_LOOKUPS,
     "agents": AGENTS,
     "seasons": SEASONS,
+    "crop_moisture_limits": CROP_MOISTURE_LIMITS,
 }
 
 

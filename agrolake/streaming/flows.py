@@ -88,7 +88,8 @@ def soil_profile_flow(stream: DataFrame, flow: Flow, run_ts: datetime) -> None:
     """Keep per (field, depth) the largest mean per property over all documents so far.
 
     The running maxima live in Spark's state store (kept in the checkpoint across
-    restarts); each batch's changed groups are merged into the profile table.
+    restarts). Each batch appends its changed groups; as maxima only grow, the largest value
+    is the current one, which ``current_profiles`` picks on reading.
     """
     entries = soil.soil_layer_values(stream, keep=())
     aggs = [F.max(F.when(F.col("property_name") == p, F.col("mean_value"))).alias(p)
@@ -96,14 +97,11 @@ def soil_profile_flow(stream: DataFrame, flow: Flow, run_ts: datetime) -> None:
     wide = entries.groupBy("field_id", "soil_depth").agg(*aggs)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        entry = batch_entry(batch_id)
-        current = flow.zone.read("soil_data", T.SOIL_DATA, before=entry)
         changed = batch.select(
             "field_id", "soil_depth",
             *[soil.scale_soil_unit(F.col(p), p).alias(p) for p in soil.PROFILE_COLUMNS],
             soil.local_load_time(run_ts).alias("created_on"))
-        state = loads.upsert_by_key(current, changed, ["field_id", "soil_depth"])
-        flow.zone.replace("soil_data", state, T.SOIL_DATA, entry)
+        flow.zone.append("soil_data", changed, T.SOIL_DATA, batch_entry(batch_id))
 
     query = (wide.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", f"{flow.checkpoint}/soil_data")
@@ -111,6 +109,12 @@ def soil_profile_flow(stream: DataFrame, flow: Flow, run_ts: datetime) -> None:
     query.awaitTermination()
 
 
+def current_profiles(flow: Flow) -> DataFrame:
+    """One profile per field and depth out of all that a soil profile flow has written."""
+    values = [F.max(c).alias(c) for c in (*soil.PROFILE_COLUMNS, "created_on")]
+    return flow.zone.read("soil_data", T.SOIL_DATA).groupBy("field_id", "soil_depth").agg(*values)
+
+
 def vegetation_flow(stream: DataFrame, tiles: DataFrame, sidecars: DataFrame, flow: Flow) -> None:
     """Index rows and rejects for each batch of catalogue rows, against the files present."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -122,50 +126,51 @@ def vegetation_flow(stream: DataFrame, tiles: DataFrame, sidecars: DataFrame, fl
     drain(stream, handle, f"{flow.checkpoint}/vegetation_indices")
 
 
-def _flow(spark: SparkSession, label: str) -> Flow:
-    return Flow(spark, shared_folder(spark, label))
+def _flow(spark: SparkSession, label: str, root: str | None) -> Flow:
+    """The flow kept under ``root``, continued where it stopped, or a new one in the shared folder."""
+    return Flow(spark, root or shared_folder(spark, label))
 
 
-def stream_hourly_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_hourly_weather(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Hourly weather table maintained from the weather document stream."""
-    flow = _flow(spark, "stream_hourly_weather")
+    flow = _flow(spark, "stream_hourly_weather", root)
     hourly_flow(landed_stream(spark, source_dir, "meteo_data"), flow, agro=False)
     return flow.zone.read("hourly_meteo_data", T.HOURLY_METEO_DATA)
 
 
-def stream_hourly_agro_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_hourly_agro_weather(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Hourly soil-weather table maintained from the soil-weather document stream."""
-    flow = _flow(spark, "stream_hourly_agro_weather")
+    flow = _flow(spark, "stream_hourly_agro_weather", root)
     hourly_flow(landed_stream(spark, source_dir, "agro_meteo_data"), flow, agro=True)
     return flow.zone.read("hourly_agro_meteo_data", T.HOURLY_AGRO_METEO_DATA)
 
 
-def stream_dedup_weather_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_dedup_weather_documents(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Weather documents passed once per (landing id, location)."""
-    flow = _flow(spark, "stream_dedup_weather_documents")
+    flow = _flow(spark, "stream_dedup_weather_documents", root)
     dedup_documents_flow(landed_stream(spark, source_dir, "meteo_data"), flow)
     return flow.zone.read("meteo_data", T.RAW_METEO)
 
 
-def stream_soil_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_soil_profile(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Soil profiles maintained from the soil document stream."""
-    flow = _flow(spark, "stream_soil_profile")
+    flow = _flow(spark, "stream_soil_profile", root)
     soil_profile_flow(landed_stream(spark, source_dir, "soil_responses"), flow, utc_now())
-    return flow.zone.read("soil_data", T.SOIL_DATA)
+    return current_profiles(flow).select(*T.SOIL_DATA.fieldNames())
 
 
-def stream_vegetation_indices(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_vegetation_indices(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Index rows maintained from the catalogue stream."""
-    flow = _flow(spark, "stream_vegetation_indices")
+    flow = _flow(spark, "stream_vegetation_indices", root)
     vegetation_flow(landed_stream(spark, source_dir, "satellite_metadata"),
                     read_source(spark, source_dir, "scene_tiles"),
                     read_source(spark, source_dir, "scene_sidecars"), flow)
     return flow.zone.read("vegetation_indices", T.VEGETATION_INDICES)
 
 
-def stream_field_tasks_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_field_tasks_staging(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Staging field tasks fed from the task stream, each task once (no mark)."""
-    flow = _flow(spark, "stream_field_tasks_staging")
+    flow = _flow(spark, "stream_field_tasks_staging", root)
     flow.append_batches(landed_stream(spark, source_dir, "field_tasks"), "field_tasks", T.FIELD_TASKS,
                         lambda b: conform(b, T.FIELD_TASKS))
     return flow.zone.read("field_tasks", T.FIELD_TASKS)

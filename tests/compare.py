@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["crops", "varieties", "agrotechnical_operations", "meteo_locations", "farm_fields", "field_tasks",
           "soil_responses", "meteo_data", "agro_meteo_data", "satellite_metadata", "scene_tiles",
-          "scene_sidecars"]
+          "scene_sidecars", "agents", "seasons", "farm_lookups", "crop_moisture_limits"]
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

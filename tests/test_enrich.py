@@ -32,6 +32,23 @@ def test_failed_point_becomes_a_reject_and_others_land(spark):
     assert json.loads(ok.filter("entity_id = 4").first().payload)["lng"] == 17.0
 
 
+def test_addresses_hold_what_the_services_expect(spark):
+    from datetime import date
+    row = (1, "a", "POINT(15.5 45.1)", None)
+    locations = spark.createDataFrame(
+        [row], "meteo_location_id bigint, meteo_location_name string, meteo_coordinates_wkt string, meteo_coordinates string")
+    fields = spark.createDataFrame([(1, row[2], False)], "field_id bigint, centroid_coordinates_wkt string, soil_grid_imported boolean")
+    sent = lambda requests, parameters: enrich.HttpTransport("https://service", parameters).address(
+        {**requests.first().asDict(), "entity_id": 1})
+    properties = "&".join(f"property={p}" for p in ("bdod", "cec", "clay", "nitrogen", "phh2o", "sand", "silt", "soc"))
+    soil = sent(req.soil_request_table(fields), req.SOIL_PARAMETERS)
+    assert sorted(soil.split("?")[1].split("&")) == sorted(
+        f"lon=15.5&lat=45.1&{properties}&depth=0-5cm&depth=0-15cm&depth=15-30cm&value=mean".split("&"))
+    assert sent(req.weather_request_table(locations, date(2026, 1, 2)), req.WEATHER_PARAMETERS) == (
+        "https://service?lat=45.1&lng=15.5&params=airTemperature%2Cpressure%2Chumidity%2Cprecipitation"
+        "&start=2026-01-01&end=2026-01-02&source=sg")
+
+
 def test_fetch_and_land_stamps_ids_and_keeps_rejects(spark):
     from datetime import date, datetime
 

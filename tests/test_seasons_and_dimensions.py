@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from agrolake.operators import farm, vegetation
 from agrolake.plans import catalog, reports, runs
-from agrolake.plans.zone_jobs import Lake
+from agrolake.plans.zone_jobs import REPLIES, Lake
 from agrolake.sources import tables as T
 from agrolake.sources.zones import Run, shared_folder
 from tests.compare import duckdb_rows
@@ -77,6 +77,9 @@ def test_documents_of_a_stopped_run_are_promoted_by_the_next(spark, sf_small):
     late = src | {"meteo_data": src["meteo_data"].filter(F.col("meteo_landing_id") % 2 != 0)}
     report = runs.run_zone_day(late, lake, Run(datetime(2026, 1, 2)))
     keys = ["meteo_landing_id", "meteo_location_id"]
-    assert lake.raw.read("meteo_data", T.RAW_METEO).select(*keys).distinct().count() == src["meteo_data"].select(*keys).distinct().count()
+    promoted = {tuple(r) for r in lake.raw.read("meteo_data", T.RAW_METEO).select(*keys).collect()}
+    fetched = {tuple(r) for r in lake.landing.read("meteo_data_replies", REPLIES).filter("error is null").select("entity_id").collect()}
+    kept = {tuple(r) for r in early.select(*keys).collect()}
+    assert kept < promoted and {location for _, location in promoted - kept} == {location for location, in fetched}
     staged = {name: n for step, name, n in report if step == "stage_snapshot"}
     assert len(staged) == 13 and all(staged.values())
