@@ -17,7 +17,7 @@ from agrolake.functions.documents import WEATHER_MEASURES, parse_hours
 from agrolake.functions.load_columns import load_id, loaded_at, wall_clock
 from agrolake.functions.paths import rewrite_zone_path
 from agrolake.functions.points import wkt_point
-from agrolake.operators import farm, loads, moisture, places, scenes, soil, vegetation, weather
+from agrolake.operators import farm, loads, management_zones, moisture, places, scenes, soil, vegetation, weather
 from agrolake.plans import catalog, runs, zone_jobs
 from agrolake.sources import requests
 from agrolake.sources import tables as T
@@ -399,6 +399,13 @@ def field_season_mart(spark: SparkSession, source_dir: str) -> DataFrame:
                                                              Run().next_entry())
 
 
+def field_management_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Low, middle and high vegetation zones of every field, for site-specific fertilising and sowing."""
+    catalogue, tiles, sidecars = _scene_inputs(spark, source_dir)
+    scene_keys = vegetation.processed_scene_keys(catalogue, tiles, sidecars)
+    return management_zones.management_zones(management_zones.position_means(scene_keys, tiles))
+
+
 def farm_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """References between the farm tables that name nothing, counted on freshly loaded replicas."""
     lake = _lake(spark, "farm_load_audit")
