@@ -30,7 +30,7 @@ LONGEST = 5
 LEAST_COUNT = 100
 TOP = 2000
 # Bytes of text whose words are kept as one stretch.
-STRETCH = 1 << 24
+STRETCH = 1 << 23
 # Candidates in one trie, which bounds what is broadcast at once.
 TRIE_PHRASES = 1 << 19
 # Size of the filters that tell frequent words and pairs from most others: 8 MB each.
@@ -230,8 +230,9 @@ class Trie:
     def count(self, places: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """Occurrences of every phrase in a stretch, all of whose positions walk the trie together."""
         found = np.minimum(np.searchsorted(self.words, numbers), len(self.words) - 1)
-        letters = np.where(self.words[found] == numbers, found + 1, 0)[places]
-        at, state = np.arange(len(letters)), np.zeros(len(letters), np.int64)
+        letters = np.where(self.words[found] == numbers, found + 1, 0).astype(np.int32)[places]
+        at = np.flatnonzero(letters)
+        state = np.zeros(len(at), np.int64)
         totals = np.zeros(len(self.base), np.int64)
         for level in range(LONGEST):
             inside = at + level < len(letters)
