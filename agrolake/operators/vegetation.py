@@ -130,7 +130,8 @@ def scene_checks(catalogue: DataFrame, tiles: DataFrame, sidecars: DataFrame) ->
 
 def vegetation_indices(catalogue: DataFrame, tiles: DataFrame, sidecars: DataFrame,
                        run_ts: datetime, processed_at: Column | None = None,
-                       checked: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                       checked: DataFrame | None = None,
+                       keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Index rows and rejects for the given catalogue rows.
 
     A catalogue row is processed when its image has tiles, its sidecar exists and
@@ -139,7 +140,8 @@ def vegetation_indices(catalogue: DataFrame, tiles: DataFrame, sidecars: DataFra
     are stable hashes of (catalogue id, run time); created_on is the run time.
     The rejects plan never reads band values. ``processed_at`` overrides the
     processing time with an expression over ``catalogue_created_on`` (used when
-    back-filling history); ``checked`` passes ``scene_checks`` already computed.
+    back-filling history); ``checked`` passes ``scene_checks`` already computed;
+    ``keep`` names further columns of these checks that index rows carry.
     """
     if checked is None:
         checked = scene_checks(catalogue, tiles, sidecars)
@@ -148,7 +150,7 @@ def vegetation_indices(catalogue: DataFrame, tiles: DataFrame, sidecars: DataFra
         load_id(run_ts, F.col("sat_metadata_id")).alias("vegetation_index_id"),
         "field_id", "interval_from", "interval_to", *STAT_COLUMNS,
         "sample_count", "no_data_count",
-        (loaded_at(run_ts) if processed_at is None else processed_at).alias("created_on"),
+        (loaded_at(run_ts) if processed_at is None else processed_at).alias("created_on"), *keep,
     )
     rejects = checked.filter(F.col("reason").isNotNull()).select(
         "sat_metadata_id", "field_id", "image_path", "response_meta_path", "catalogue_created_on", "reason",
