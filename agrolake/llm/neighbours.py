@@ -5,7 +5,8 @@ hashes a vector to the cells of a few random projections. Near vectors fall into
 query's cell or one beside it; how likely each of these is at a given distance follows
 from where in its cell the query lies. A query visits cells from the likeliest down until
 the chance of having met a neighbour at that distance reaches ``SUCCESS``. The candidates
-of all tables are merged and ranked by their exact cosine.
+of all tables are merged and ranked by their exact cosine. A query whose candidates turn out
+to be further off than expected goes on to the cells that matter at their distance.
 
 Rows and queries are dealt into blocks of bounded size and every query block meets every
 row block, so one frequent vector or crowded cell never gathers in one task. Each block
@@ -58,33 +59,60 @@ def _probes(place: np.ndarray, distance: np.ndarray) -> tuple[np.ndarray, np.nda
     return order, np.minimum((reached < SUCCESS).sum(1) + 1, order.shape[1]), moves
 
 
+class _Table:
+    """Rows and queries of a block, filed in the cells of one hash table."""
+
+    def __init__(self, rows: np.ndarray, queries: np.ndarray, number: int):
+        cells, _ = _cells(rows, number)
+        own, self.place = _cells(queries, number)
+        self.low, self.size = cells.min(0), np.ptp(cells, 0) + 1
+        self.scale = np.cumprod(np.r_[1, self.size[:-1]])
+        self.own = own - self.low
+        self.used, self.cell_of = np.unique((cells - self.low) @ self.scale, return_inverse=True)
+
+    def visit(self, which: np.ndarray, distance: np.ndarray, met: np.ndarray) -> None:
+        """Mark in ``met`` the rows of the cells that the given queries visit for neighbours at ``distance``."""
+        order, number, moves = _probes(self.place[which], distance)
+        for i, q in enumerate(which):
+            cells = self.own[q] + moves[order[i, :number[i]]]
+            cells = cells[((cells >= 0) & (cells < self.size)).all(1)] @ self.scale
+            met[q] |= np.isin(self.used, cells)[self.cell_of]
+
+
 def block_neighbours(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int,
-                     distance: float):
-    """(query, row, cosine) of each query's ``k`` best candidates in a block; ids tell a query from its own row."""
+                     distance: float, share: int | None = None):
+    """(query, row, cosine) of each query's ``k`` best candidates in a block; ids tell a query from its own row.
+
+    Neighbours are first looked for at ``distance``. A query that finds its ``share``-th best
+    (the ``k``-th, if not given) further off, as an outlier does, visits cells again for that
+    distance. Where it lies beyond a cell's width, or fewer than that were met, all rows of
+    the block are ranked.
+    """
+    share = share or k
     unit_rows = rows / np.linalg.norm(rows, axis=1, keepdims=True)
-    norms = np.linalg.norm(queries, axis=1, keepdims=True)
-    unit_queries = queries / norms
+    unit_queries = queries / np.linalg.norm(queries, axis=1, keepdims=True)
     met = np.zeros((len(queries), len(rows)), bool)
-    for table in range(TABLES):
-        cells, _ = _cells(unit_rows, table)
-        own, place = _cells(unit_queries, table)
-        low, size = cells.min(0), np.ptp(cells, 0) + 1
-        scale = np.cumprod(np.r_[1, size[:-1]])
-        used, cell_of = np.unique((cells - low) @ scale, return_inverse=True)
-        position = np.full(int(size.prod()), -1)
-        position[used] = np.arange(len(used))
-        order, number, moves = _probes(place, np.full(len(queries), distance))
-        for q in range(len(queries)):
-            visit = own[q] - low + moves[order[q, :number[q]]]
-            visit = position[visit[((visit >= 0) & (visit < size)).all(1)] @ scale]
-            open_cells = np.zeros(len(used), bool)
-            open_cells[visit[visit >= 0]] = True
-            met[q] |= open_cells[cell_of]
-    for q in range(len(queries)):
+    tables = [_Table(unit_rows, unit_queries, number) for number in range(TABLES)]
+
+    def best(q: int) -> tuple[np.ndarray, np.ndarray]:
         at = np.flatnonzero(met[q] & (row_ids != query_ids[q]))
         cosine = unit_rows[at] @ unit_queries[q]
-        best = np.lexsort((row_ids[at], -cosine))[:k]
-        yield from zip([query_ids[q]] * len(best), row_ids[at[best]], cosine[best])
+        first = np.lexsort((row_ids[at], -cosine))[:k]
+        return row_ids[at[first]], cosine[first]
+
+    for table in tables:
+        table.visit(np.arange(len(queries)), np.full(len(queries), distance), met)
+    found = [best(q) for q in range(len(queries))]
+    reach = np.array([np.sqrt(max(2 - 2 * cosine[share - 1], 0)) if len(cosine) >= share else np.inf
+                      for _, cosine in found])
+    met[reach > CELL_WIDTH] = True
+    again = np.flatnonzero((reach > distance) & (reach <= CELL_WIDTH))
+    for table in tables if len(again) else []:
+        table.visit(again, reach[again], met)
+    for q in np.flatnonzero(reach > distance):
+        found[q] = best(q)
+    for q, (ids, cosine) in zip(query_ids, found):
+        yield from zip([q] * len(ids), ids, cosine)
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -113,13 +141,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     width = rows.agg(F.max(size)).first()[0] or 1
     tail = np.sqrt(2 * np.log(max(n_rows / max(k, 1), 2)) / width)
     distance = float(np.sqrt(max(2 - 2 * 0.9 * tail, 0.1)))
+    share = min(k, k // row_blocks + 2)  # rows are dealt evenly, so a block holds about so many of the nearest
 
     def search(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if not len(asked) or not len(rows):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         stack = lambda frame: np.stack(frame["embedding"].to_numpy()).astype(float)
         found = block_neighbours(stack(asked), asked["vec_id"].to_numpy(), stack(rows), rows["vec_id"].to_numpy(), k,
-                                 distance)
+                                 distance, share)
         return pd.DataFrame(list(found), columns=["query_id", "vec_id", "score"])
 
     keys = ["q", "r", "size"]

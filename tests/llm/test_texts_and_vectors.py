@@ -97,3 +97,24 @@ def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     assert total == 305 and hits / total >= 0.9
     assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == 8][:2] == [7, 9]
     assert neighbours.nearest(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def neighbours_in(spark, vectors, queries):
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(frame, frame.where(F.col("vec_id").isin(queries))).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    return found
+
+
+def test_every_query_gets_its_neighbours(spark):
+    random = np.random.default_rng(3)
+    few = random.normal(size=(6, 64))
+    assert neighbours_in(spark, few, list(range(6))) == {i: set(range(6)) - {i} for i in range(6)}
+    # Outliers beside a tight cluster lie further from their neighbours than most vectors.
+    vectors = np.r_[random.normal(size=(1, 8)) + 0.02 * random.normal(size=(2000, 8)), random.normal(size=(40, 8))]
+    outliers = list(range(2000, 2040))
+    found, unit = neighbours_in(spark, vectors, outliers), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosine = unit @ unit.T - 9 * np.eye(len(unit))
+    hits = sum(len(found[q] & set(np.argsort(-cosine[q], kind="stable")[:5])) for q in outliers)
+    assert all(len(found[q]) == 5 for q in outliers) and hits >= 0.9 * 5 * len(outliers)
