@@ -5,8 +5,9 @@ gets a score per language from its letter triples, and the Viterbi algorithm lab
 words so that the scores are best in total, where every change of language costs a
 penalty. Runs of equal labels are the spans; a text's language has the most letters.
 
-Triples are counted per language in a bounded sample of labelled documents
-(``SAMPLE_DOCUMENTS``). Texts are labelled whole, in sections of ``SECTION`` words.
+Triples are counted in a bounded sample of labelled documents (``SAMPLE_DOCUMENTS``), of which
+every language has an equal share. Texts are labelled whole. Long ones are searched in
+sections of ``SECTION`` words that see ``MARGIN`` words of their neighbours on both sides.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from agrolake.llm.shared import documents, hash_share
 SAMPLE_DOCUMENTS = 20_000
 BUCKETS = 1 << 15
 SECTION = 4096
+MARGIN = 512
 SWITCH = 12.0
 # Letters of texts labelled at a time.
 BLOCK = 2_000_000
@@ -95,12 +97,23 @@ class LanguageModel:
         return labels, begin, begin + letters, letters, of_text
 
     def _viterbi(self, score: np.ndarray, of_text: np.ndarray) -> np.ndarray:
-        """Best labels per section; sections advance together, longest first."""
+        """Best labels of all words; sections of one text overlap, and each keeps the labels of its own words."""
         n = len(score)
         text_start = np.flatnonzero(np.r_[True, np.diff(of_text) > 0])
-        nth = np.arange(n) - np.repeat(text_start, np.diff(np.r_[text_start, n]))
+        text_end = np.r_[text_start[1:], n]
+        nth = np.arange(n) - np.repeat(text_start, text_end - text_start)
         begin = np.flatnonzero(nth % SECTION == 0)
-        length = np.diff(np.r_[begin, n])
+        text = np.searchsorted(text_start, begin, "right") - 1
+        end = np.minimum(begin + SECTION, text_end[text])
+        first, last = np.maximum(begin - MARGIN, text_start[text]), np.minimum(end + MARGIN, text_end[text])
+        length = last - first
+        words = np.arange(length.sum()) + np.repeat(first - (np.cumsum(length) - length), length)
+        own = (words >= np.repeat(begin, length)) & (words < np.repeat(end, length))
+        return self._best_paths(score[words], length)[own]
+
+    def _best_paths(self, score: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Best labels of sections that lie one after another; they advance together, longest first."""
+        n, begin = len(score), np.cumsum(length) - length
         order = np.argsort(-length, kind="stable")
         begin, length = begin[order], length[order]
         active = np.searchsorted(-length, -np.arange(1, length[0] + 1), "right")
@@ -130,13 +143,17 @@ class LanguageModel:
 
 
 def learn(docs: DataFrame) -> LanguageModel:
-    """Count triples and scripts per language in about ``SAMPLE_DOCUMENTS`` documents with a ``lang``.
+    """Count triples and scripts per language in at most about ``SAMPLE_DOCUMENTS`` documents with a ``lang``.
 
-    The sample is chosen by a hash of doc_id. Without any labelled text the model has no language.
+    Each language has an equal share of the sample, so a rare one is learned however large the
+    others grow. A hash of doc_id chooses its documents. Without any labelled text the model
+    has no language.
     """
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    share = min(1.0, SAMPLE_DOCUMENTS / max(labelled.select("doc_id").count(), 1))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    sizes = labelled.groupBy("lang").count().collect()  # one row per language
+    wanted = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], SAMPLE_DOCUMENTS / len(sizes) / r["count"])])
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 50)) / F.lit(float(1 << 50))
+    chosen = labelled.where(place < F.element_at(wanted, F.col("lang"))) if sizes else labelled
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

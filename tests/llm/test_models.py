@@ -80,3 +80,35 @@ def test_base_score_counts_words(spark):
     assert [g[1] for g in got] == pytest.approx([w[1] for w in want])
     assert {r["train_tokens"] for r in found} == {n} and all(r["score"] < 0 for r in found)
     assert likelihood.text_likelihoods(docs.limit(0)).count() == 0
+
+
+def plain_labels(score):
+    """The best labels by the textbook recursion, one word after another."""
+    best, back = score[0].astype(float), []
+    for row in score[1:]:
+        change = best[:, None] - language.SWITCH * (1 - np.eye(len(best)))
+        back.append(change.argmax(0))
+        best = change.max(0) + row
+    labels = [int(best.argmax())]
+    for step in reversed(back):
+        labels.append(int(step[labels[-1]]))
+    return labels[::-1]
+
+
+def test_long_texts_are_labelled_as_a_whole():
+    model = language.LanguageModel(["a", "b", "c"], np.zeros((1, 3)), np.ones((1, 3), bool))
+    sizes = [3 * language.SECTION + 1, 5, 1, language.SECTION, language.SECTION + 1]
+    draw = np.random.default_rng(5)
+    texts = [draw.normal(size=(n, 3)) + 2 * np.eye(3)[np.arange(n) // 700 % 3] for n in sizes]
+    texts[4][:] = [2, 0, 0]
+    texts[4][-1] = [0, 5, 0]  # one word is no reason to change the language
+    found = model._viterbi(np.concatenate(texts), np.repeat(np.arange(len(sizes)), sizes))
+    assert found.tolist() == [label for text in texts for label in plain_labels(text)]
+    assert set(found[-sizes[4]:]) == {0}
+
+
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_DOCUMENTS", 40)
+    docs = spark.createDataFrame([(i, "the cat and the dog", "en", "s", 1) for i in range(2000)]
+                                 + [(3000 + i, "der Hund und die Katze", "de", "s", 1) for i in range(3)], rows.SCHEMA)
+    assert language.learn(docs).languages == ["de", "en"]
