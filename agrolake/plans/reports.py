@@ -17,7 +17,8 @@ from agrolake.functions.documents import WEATHER_MEASURES, parse_hours
 from agrolake.functions.load_columns import load_id, loaded_at, wall_clock
 from agrolake.functions.paths import rewrite_zone_path
 from agrolake.functions.points import wkt_point
-from agrolake.operators import farm, loads, management_zones, moisture, places, scenes, soil, vegetation, weather
+from agrolake.operators import (expectation, farm, loads, management_zones, moisture, places, scenes, soil, vegetation,
+                                weather)
 from agrolake.plans import catalog, runs, zone_jobs
 from agrolake.sources import requests
 from agrolake.sources import tables as T
@@ -371,6 +372,11 @@ def season_ndvi_peak(spark: SparkSession, source_dir: str) -> DataFrame:
     return vegetation.season_ndvi_peak(processed_scenes(spark, source_dir), seasons)
 
 
+def expected_field_ndvi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scenes from 2025 on beside the NDVI that earlier scenes let expect of the field, so that poor growth stands out."""
+    return expectation.expected_ndvi(processed_scenes(spark, source_dir), datetime(2025, 1, 1))
+
+
 def task_quantity_per_hectare(spark: SparkSession, source_dir: str) -> DataFrame:
     """Applied quantity per hectare of treated fields, per crop, season and measurement unit."""
     return farm.task_quantity_per_hectare(*_src(spark, source_dir, "field_tasks", "farm_fields"))
