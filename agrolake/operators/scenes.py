@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agrolake.functions.documents import scene_time_range
@@ -28,6 +28,19 @@ def image_paths(tiles: DataFrame) -> DataFrame:
     return tiles.select("image_path").distinct()
 
 
+def tile_digest() -> Column:
+    """Hash of a tile's band values, in which NULL and NaN are alike."""
+    def values(band: str) -> Column:
+        return F.transform(band, lambda x: F.coalesce(x.cast("float"), F.lit(float("nan")).cast("float")))
+    return F.xxhash64("tile_index", F.size("b4"), values("b4"), values("b8"))
+
+
+def file_digests(parts: DataFrame, path: str) -> DataFrame:
+    """One digest per file out of those of its parts, in any order, and their number; reads no content."""
+    return parts.groupBy(path).agg(F.sum(F.col("digest").cast("decimal(20,0)")).alias("digest"),
+                                   F.count("*").alias("parts"))
+
+
 def complete_scenes(catalogue: DataFrame, tiles: DataFrame, sidecars: DataFrame) -> DataFrame:
     """Per catalogue row: whether its image and its sidecar exist (exact path text)."""
     images = image_paths(tiles).withColumn("has_image", F.lit(True))

@@ -105,14 +105,16 @@ def daily_summary(latest: DataFrame) -> DataFrame:
 def duplicate_hours(hourly: DataFrame) -> DataFrame:
     """(location, hour) pairs held more than once, with how they differ.
 
-    ``hourly`` carries meteo_landing_id.
+    ``hourly`` carries meteo_landing_id. Distinct values are gathered per hour, where they
+    are few, so that rows are grouped only once.
     """
+    distinct = lambda column: F.size(F.collect_set(column)).cast("bigint")
     return (
         hourly.groupBy("meteo_location_id", "meteo_time")
         .agg(
             F.count(F.lit(1)).alias("row_count"),
-            F.countDistinct("meteo_landing_id").alias("document_count"),
-            F.countDistinct("air_temperature").alias("temperature_variants"),
+            distinct("meteo_landing_id").alias("document_count"),
+            distinct("air_temperature").alias("temperature_variants"),
         )
         .filter("row_count > 1")
     )
@@ -133,11 +135,7 @@ def coverage_gaps(locations: DataFrame, latest: DataFrame, start: date = COVERAG
 
 
 def field_daily_weather(fields: DataFrame, daily: DataFrame) -> DataFrame:
-    """Daily weather per field through its assigned weather location.
-
-    Many fields share one location, so the join is salted by field id when the
-    daily table is too large to broadcast.
-    """
+    """Daily weather per field through its assigned weather location."""
     f = fields.select("field_id", "meteo_location_id").filter(F.col("meteo_location_id").isNotNull())
     d = daily.select("meteo_location_id", "day", "air_temperature_avg", "precipitation_sum")
     return f.join(d, "meteo_location_id").select(

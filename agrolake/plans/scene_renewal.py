@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from agrolake.operators import vegetation
+from agrolake.operators.scenes import file_digests, tile_digest
 from agrolake.plans.zone_jobs import Lake
 from agrolake.sources import tables as T
 from agrolake.sources.keyed import KeyedTable
@@ -26,19 +26,6 @@ def scene_index(lake: Lake) -> KeyedTable:
     return KeyedTable(lake.exploration, "scene_index", SCENE_INDEX, "sat_metadata_id")
 
 
-def with_digest(tiles: DataFrame) -> DataFrame:
-    """Tiles with a hash of their band values, in which NULL and NaN are alike."""
-    def values(band: str) -> Column:
-        return F.transform(band, lambda x: F.coalesce(x.cast("float"), F.lit(float("nan")).cast("float")))
-    return tiles.withColumn("digest", F.xxhash64("tile_index", F.size("b4"), values("b4"), values("b8")))
-
-
-def image_digests(tiles: DataFrame) -> DataFrame:
-    """One digest per image out of those of its tiles, in any order; reads no band values."""
-    return tiles.groupBy("image_path").agg(F.sum(F.col("digest").cast("decimal(20,0)")).alias("digest"),
-                                           F.count("*").alias("tiles"))
-
-
 def renew_scenes(catalogue: DataFrame, delivered: DataFrame, sidecars: DataFrame, lake: Lake, run: Run) -> DataFrame:
     """Take delivered images into the archive and bring the index up to date; returns the paths that changed.
 
@@ -49,8 +36,9 @@ def renew_scenes(catalogue: DataFrame, delivered: DataFrame, sidecars: DataFrame
     """
     start = run.next_entry()
     archive, index = scene_archive(lake), scene_index(lake)
-    held, arrived = archive.read(start), with_digest(delivered)
-    changed = stored(image_digests(arrived).join(image_digests(held), ["image_path", "digest", "tiles"], "left_anti")
+    held, arrived = archive.read(start), delivered.withColumn("digest", tile_digest())
+    changed = stored(file_digests(arrived, "image_path").join(file_digests(held, "image_path"),
+                                                              ["image_path", "digest", "parts"], "left_anti")
                      .select("image_path"), "changed-images")
     taken = arrived.join(changed, "image_path", "left_semi")
     present = held.join(changed, "image_path", "left_anti").unionByName(taken)

@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from agrolake.functions.load_columns import load_id, loaded_at, wall_clock
 from agrolake.functions.paths import rewrite_zone_path
@@ -21,6 +21,7 @@ from agrolake.operators import loads, scenes, soil, vegetation, weather
 from agrolake.plans.catalog import Increment, Replica, Snapshot
 from agrolake.sources import enrich, requests
 from agrolake.sources import tables as T
+from agrolake.sources.keyed import KeyedTable
 from agrolake.sources.tables import conform
 from agrolake.sources.zones import Run, Zone, stored
 
@@ -215,24 +216,20 @@ def promote_scene_catalogue(landing: DataFrame, zone: Zone, run: Run) -> DataFra
 
 def archive_scene_files(landing: DataFrame, zone: Zone, name: str, path_col: str,
                         schema: StructType, run: Run) -> DataFrame:
-    """Copy landed scene files to the raw file table under raw-zone paths.
+    """Copy landed scene files to the raw file table under raw-zone paths; returns the table after the copy.
 
-    A file already in the raw table under the same path (and tile) is replaced.
-    Usually every copied file is new, and the copy is a plain appended batch;
-    only when some path is already present is the table rewritten. The check
-    reads the key columns alone, never the file contents. Returns the table
-    after the copy.
+    A file whose content differs from the archived one replaces it with all its tiles. Files
+    that landed before and did not change are not written again, and the others stay where
+    they are. Archived content is compared by stored hashes, never read.
     """
-    entry = run.next_entry()
-    keys = [k for k in ("path", "tile_index") if k in schema.fieldNames()]
-    copied = conform(landing.withColumn("path", rewrite_zone_path(F.col(path_col))), schema)
-    current = zone.read(name, schema, before=entry)
-    clashes = current.select(*keys).join(copied.select(*keys), keys, "left_semi")
-    if clashes.isEmpty():
-        zone.append(name, copied, schema, entry)
-    else:
-        zone.replace(name, loads.upsert_by_key(current, copied, keys), schema, entry)
-    return zone.read(name, schema)
+    start = run.next_entry()
+    archive = KeyedTable(zone, name, StructType([*schema.fields, StructField("digest", LongType())]), "path")
+    content = scenes.tile_digest() if "b4" in schema.fieldNames() else F.xxhash64("content")
+    landed = conform(landing.withColumn("path", rewrite_zone_path(F.col(path_col))), schema).withColumn("digest", content)
+    changed = stored(scenes.file_digests(landed, "path").join(
+        scenes.file_digests(archive.read(start), "path"), ["path", "digest", "parts"], "left_anti").select("path"), "changed-files")
+    archive.put(landed.join(changed, "path", "left_semi"), run)
+    return archive.read().drop("digest")
 
 
 # ---------------------------------------------------------------- exploration
