@@ -2,7 +2,8 @@
 
 A phrase can only be frequent if every shorter phrase inside it is. Phrases are therefore
 tallied by hash, longer ones only where their pairs of words may be frequent, and those
-with a sufficient tally are candidates: all frequent phrases and some others. They are dealt into double-array tries of bounded size. Every
+with a sufficient tally are candidates: all frequent phrases and some others. One stretch of
+text spells out each of them. They are dealt into double-array tries of bounded size. Every
 trie is broadcast, and all positions of a stretch of text walk it at the same time, one
 word a step; counting the states they stand in gives the occurrences of every candidate,
 and the counts of all stretches are summed.
@@ -37,6 +38,8 @@ TRIE_PHRASES = 1 << 19
 FILTER_BITS = 1 << 26
 # Phrases are tallied by hashes of this range before they are spelled out.
 BUCKETS = 1 << 40
+# Hashed phrases of all stretches that one group adds up, about.
+PART = 1 << 20
 # Phrases whose counts travel together.
 SLICE = 512
 # Bits in one row of Spark's bitmap functions.
@@ -140,38 +143,110 @@ def _possible(words: np.ndarray, filters: list[np.ndarray], longest: int) -> Ite
             yield length, at, buckets
 
 
-def frequent_buckets(stretches: DataFrame, filters: list[np.ndarray], lengths: range, least: int) -> np.ndarray:
-    """Filter of the hashed phrases of ``lengths`` words whose tally, which other phrases can only raise, reaches ``least``."""
+def _planes(values: np.ndarray, width: int) -> bytes:
+    """The lower ``width`` bytes of numbers, first the lowest of all; upper ones are mostly zero and compress well."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _values(planes: bytes, width: int) -> np.ndarray:
+    found = np.zeros((len(planes) // width, 8), np.uint8)
+    found[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, -1).T
+    return found.view("<i8").ravel()
+
+
+def _name(places: np.ndarray, numbers: np.ndarray) -> int:
+    """A number for a stretch; equal stretches share it."""
+    return xxh64_intdigest(numbers, xxh64_intdigest(places, 0)) >> 1
+
+
+def frequent_buckets(stretches: DataFrame, filters: list[np.ndarray], lengths: range, least: int, parts: int) -> DataFrame:
+    """Hashed phrases of ``lengths`` words whose tally, which other phrases can only raise, reaches ``least``.
+
+    Columns: bucket, n (the tally) and owner, a hash of the bucket and one stretch that has it.
+    A stretch sends its buckets in order, as steps from one to the next, in ``parts`` ranges (a power of two).
+    """
     known = stretches.sparkSession.sparkContext.broadcast(filters)
+    edges = np.arange(parts + 1) * (BUCKETS // parts)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for places, numbers in _arrays(batch):
-                for length, _, buckets in _possible(numbers[places], known.value, lengths[-1]):
-                    if length in lengths:
-                        yield pa.record_batch([pa.array(a) for a in np.unique(buckets, return_counts=True)], names=["bucket", "n"])
-
-    tallies = stretches.select("places", "numbers").mapInArrow(tally, "bucket long, n long").groupBy("bucket")
-    return frequent_filter(tallies.agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-
-
-def candidates(stretches: DataFrame, least: int, words: np.ndarray) -> DataFrame:
-    """Phrases of two and more words that may occur ``least`` times, given the filter of frequent words."""
-    pairs = frequent_buckets(stretches, [words], range(2, 3), least)
-    longer = frequent_buckets(stretches, [words, pairs], range(3, LONGEST + 1), least)
-    known = stretches.sparkSession.sparkContext.broadcast([words, pairs, longer])
+                found = [b for length, _, b in _possible(numbers[places], known.value, lengths[-1]) if length in lengths]
+                buckets, n = np.unique(np.concatenate(found), return_counts=True)
+                cuts = np.searchsorted(buckets, edges)
+                full = np.flatnonzero(np.diff(cuts))
+                steps = np.diff(buckets, prepend=0)
+                steps[cuts[full]] = buckets[cuts[full]]
+                ranges = [slice(cuts[i], cuts[i + 1]) for i in full]
+                yield pa.record_batch([
+                    pa.array(full, pa.int64()), pa.array([_name(places, numbers)] * len(full), pa.int64()),
+                    pa.array([_planes(steps[r], 5) for r in ranges], pa.binary()),
+                    pa.array([_planes(n[r], 4) for r in ranges], pa.binary())], names=["part", "stretch", "steps", "counts"])
+
+    def add(slices: pd.DataFrame) -> pd.DataFrame:
+        buckets = np.concatenate([np.cumsum(_values(s, 5)) for s in slices["steps"]])
+        order = np.argsort(buckets, kind="stable")
+        buckets = buckets[order]
+        first = np.flatnonzero(np.diff(buckets, prepend=-1))
+        n = np.add.reduceat(np.concatenate([_values(c, 4) for c in slices["counts"]])[order], first)
+        first, n = first[n >= least], n[n >= least]
+        ends = np.cumsum([len(c) // 4 for c in slices["counts"]])
+        stretch = slices["stretch"].to_numpy()[np.searchsorted(ends, order[first], "right")]
+        return pd.DataFrame({"bucket": buckets[first], "n": n, "owner": _joined(buckets[first], stretch)})
+
+    return stretches.select("places", "numbers").mapInArrow(
+        tally, "part long, stretch long, steps binary, counts binary").groupBy("part").applyInPandas(
+        add, "bucket long, n long, owner long")
+
+
+def proposals(stretches: DataFrame, filters: list[np.ndarray], chosen: list[np.ndarray],
+              owners: list[np.ndarray] | None = None) -> DataFrame:
+    """Phrases whose buckets pass ``chosen``, a filter for pairs and one for longer phrases.
+
+    With ``owners``, filters of the same kind, only the stretch that owns a bucket spells out its phrases.
+    """
+    known = stretches.sparkSession.sparkContext.broadcast((filters, chosen, owners))
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filters, chosen, owners = known.value
         for batch in batches:
             for places, numbers in _arrays(batch):
-                found = numbers[places]
-                for length, at, buckets in _possible(found, known.value, LONGEST):
-                    at = at[_passes(known.value[min(length, 3) - 1], buckets)]
+                found, name = numbers[places], np.array([_name(places, numbers)])
+                for length, at, buckets in _possible(found, filters, LONGEST):
+                    real = _passes(chosen[length > 2], buckets)
+                    at, buckets = at[real], buckets[real]
+                    if owners:
+                        at = at[_passes(owners[length > 2], _joined(buckets, name))]
                     phrases = np.unique(found[at[:, None] + np.arange(length)], axis=0)
                     ends = pa.array(np.arange(len(phrases) + 1) * length, pa.int32())
                     yield pa.record_batch([pa.ListArray.from_arrays(ends, pa.array(phrases.ravel()))], names=["phrase"])
 
-    return stretches.select("places", "numbers").mapInArrow(propose, "phrase array<long>").distinct()
+    return stretches.select("places", "numbers").mapInArrow(propose, "phrase array<long>")
+
+
+def frequent_phrases(stretches: DataFrame, least: int, words: np.ndarray, parts: int) -> DataFrame:
+    """Phrases of two and more words that occur ``least`` times, with their counts, given the filter of frequent words.
+
+    One stretch spells out the phrases of a bucket. Should it lack one of several phrases that share
+    the bucket, their counts fall short of the tally, and all stretches spell out that bucket.
+    """
+    pairs = stored(frequent_buckets(stretches, [words], range(2, 3), least, parts), "frequent-pairs")
+    filters = [words, frequent_filter(pairs)]
+    longer = stored(frequent_buckets(stretches, filters, range(3, LONGEST + 1), least, parts), "frequent-buckets")
+    owners = [frequent_filter(t.select(F.col("owner").alias("bucket"))) for t in (pairs, longer)]
+    possible = stored(proposals(stretches, filters, [filters[1], frequent_filter(longer)], owners).distinct(),
+                      "candidate-phrases")
+    found = stored(occurrences(stretches, possible), "phrase-counts")
+
+    short = []
+    for tallied, mine in ((pairs, F.size("phrase") == 2), (longer, F.size("phrase") > 2)):
+        spelled = found.where(mine).groupBy("bucket").agg(F.sum("n").alias("spelled"))
+        short.append(tallied.join(spelled, "bucket", "left").where(F.col("n") - F.coalesce("spelled", F.lit(0)) >= least))
+    missing = [frequent_filter(s) for s in short]
+    if any(m.any() for m in missing):
+        more = proposals(stretches, filters, missing).distinct().join(found, "phrase", "left_anti")
+        found = found.unionByName(occurrences(stretches, stored(more, "further-phrases")))
+    return found.where(F.col("n") >= least).select("phrase", "n")
 
 
 class Trie:
@@ -247,6 +322,14 @@ class Trie:
         return totals[self.ends]
 
 
+def _buckets(phrases: np.ndarray) -> np.ndarray:
+    """Buckets of a table of phrases that are filled up with zeros."""
+    found = phrases[:, 0].copy()
+    for words in phrases.T[1:]:
+        found = np.where(words != 0, _joined(found, words.copy()), found)
+    return found
+
+
 def _trie_counts(stretches: DataFrame, phrases: list[list[int]]) -> DataFrame:
     trie = stretches.sparkSession.sparkContext.broadcast(Trie(phrases))
 
@@ -261,17 +344,19 @@ def _trie_counts(stretches: DataFrame, phrases: list[list[int]]) -> DataFrame:
 
     def add(key: tuple, counts: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(c, np.int64) for c in counts["counts"])
-        return pd.DataFrame({"phrase": [p[p != 0] for p in trie.value.phrases[key[0]:key[0] + SLICE]], "n": total})
+        phrases = trie.value.phrases[key[0]:key[0] + SLICE]
+        return pd.DataFrame({"phrase": [p[p != 0] for p in phrases], "bucket": _buckets(phrases), "n": total})
 
     return stretches.select("places", "numbers").mapInArrow(count, "start long, counts binary").groupBy(
-        "start").applyInPandas(add, "phrase array<long>, n long")
+        "start").applyInPandas(add, "phrase array<long>, bucket long, n long")
 
 
 def occurrences(stretches: DataFrame, phrases: DataFrame) -> DataFrame:
     """How often every phrase of a table occurs, counted by tries of about ``TRIE_PHRASES`` phrases at most."""
     shards = -(-phrases.count() // TRIE_PHRASES)
     dealt = phrases.withColumn("shard", F.pmod(F.xxhash64("phrase"), F.lit(max(shards, 1))))
-    found = [phrases.select("phrase", F.lit(0).cast("long").alias("n")).limit(0)]
+    none = F.lit(0).cast("long")
+    found = [phrases.select("phrase", none.alias("bucket"), none.alias("n")).limit(0)]
     for shard in range(shards):
         part = [r["phrase"] for r in dealt.where(F.col("shard") == shard).collect()]  # bounded by the shard's size
         if part:
@@ -295,8 +380,9 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
         counted, stretches = numbered.where("word is not null"), numbered.where("places is not null")
         single = stored(counted.groupBy(F.col("number").alias("bucket")).agg(F.sum("n").alias("n")).where(
             F.col("n") >= least), "frequent-words")
-        possible = stored(candidates(stretches, least, frequent_filter(single)), "candidate-phrases")
-        several = stored(occurrences(stretches, possible).where(F.col("n") >= least), "frequent-phrases")
+        size = counted.agg(F.sum("n")).first()[0] or 0
+        parts = 1 << max(6, (size // PART).bit_length())
+        several = stored(frequent_phrases(stretches, least, frequent_filter(single), parts), "frequent-phrases")
         inside = several.select(F.explode("phrase").alias("bucket")).distinct().join(single, "bucket")
         words = stored(_spelled(counted, frequent_filter(inside)).join(
             inside.withColumnRenamed("bucket", "number"), "number"), "spelled-words")

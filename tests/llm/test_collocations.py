@@ -63,6 +63,39 @@ def test_a_hash_shared_by_two_words_changes_the_seed(spark, monkeypatch):
     assert {tuple(r) for r in collocations.collocations(docs, 10, 9).collect()} == expected(texts, 10, 9)
 
 
+def _recorded_proposals(monkeypatch):
+    found, real = [], collocations.proposals
+
+    def proposals(*given):
+        found.append(real(*given))
+        return found[-1]
+    monkeypatch.setattr(collocations, "proposals", proposals)
+    return found
+
+
+def test_one_stretch_spells_out_a_phrase_that_many_have(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "STRETCH", 200)
+    found = _recorded_proposals(monkeypatch)
+    texts = [("en", f"new york city {'so it goes ' * 20}number{i}") for i in range(200)]
+    docs = spark.createDataFrame(texts, "lang string, text string")
+    assert {tuple(r) for r in collocations.collocations(docs, 100, 50).collect()} == expected(texts, 100, 50)
+    assert len(found) == 1
+    assert found[0].count() < 1.2 * found[0].distinct().count()
+
+
+def test_phrases_that_their_stretch_lacks_are_found_elsewhere(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "STRETCH", 200)
+    found = _recorded_proposals(monkeypatch)
+    real = collocations.frequent_buckets
+    # No stretch owns what it should, as if other phrases had taken the place of all frequent ones.
+    monkeypatch.setattr(collocations, "frequent_buckets", lambda *given: real(*given).selectExpr(
+        "bucket", "n", "(owner + 12345) % 1000000 as owner"))
+    texts = _texts(200)
+    docs = spark.createDataFrame(texts, "lang string, text string")
+    assert {tuple(r) for r in collocations.collocations(docs, 12, 2000).collect()} == expected(texts, 12, 2000)
+    assert len(found) == 2
+
+
 def test_no_rows_without_words(spark):
     assert collocations.collocations(rows.none(spark)).count() == 0
 
