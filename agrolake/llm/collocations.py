@@ -30,8 +30,8 @@ from agrolake.llm.shared import documents, stored
 LONGEST = 5
 LEAST_COUNT = 100
 TOP = 2000
-# Bytes of text whose words are kept as one stretch.
-STRETCH = 1 << 23
+# Bytes of text whose words are kept as one stretch; the memory of a task grows with it.
+STRETCH = 1 << 22
 # Candidates in one trie, which bounds what is broadcast at once.
 TRIE_PHRASES = 1 << 19
 # Size of the filters that tell frequent words and pairs from most others: 8 MB each.
@@ -40,6 +40,8 @@ FILTER_BITS = 1 << 26
 BUCKETS = 1 << 40
 # Hashed phrases of all stretches that one group adds up, about.
 PART = 1 << 20
+# Rows of words among which a task drops repeated ones before it hands them on.
+WORD_ROWS = 1 << 17
 # Phrases whose counts travel together.
 SLICE = 512
 # Bits in one row of Spark's bitmap functions.
@@ -120,9 +122,11 @@ def _joined(buckets: np.ndarray, numbers: np.ndarray) -> np.ndarray:
 
 
 def _arrays(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for places, numbers in zip(batch.column(0), batch.column(1)):
-        planes = np.frombuffer(places.as_buffer(), np.uint8).reshape(4, -1)
-        yield np.ascontiguousarray(planes.T).view("<i4").ravel(), np.frombuffer(numbers.as_buffer(), np.int64)
+    """Places and numbers of the stretches in a batch, most of whose rows hold none."""
+    for row in np.flatnonzero(batch.column(0).is_valid()).tolist():
+        planes = np.frombuffer(batch.column(0)[row].as_buffer(), np.uint8).reshape(4, -1)
+        numbers = np.frombuffer(batch.column(1)[row].as_buffer(), np.int64)
+        yield np.ascontiguousarray(planes.T).view("<i4").ravel(), numbers
 
 
 def _possible(words: np.ndarray, filters: list[np.ndarray], longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -377,7 +381,10 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     seed = 0
     while True:
         numbered = stored(texts.mapInArrow(_number_words(seed), STRETCHES), "numbered-words")
-        counted, stretches = numbered.where("word is not null"), numbered.where("places is not null")
+        counted = numbered.where("word is not null")
+        # The rows of words stay between the stretches: Arrow batches are cut by rows, and would else hold
+        # all stretches of a task at once.
+        stretches = numbered.select("places", "numbers")
         single = stored(counted.groupBy(F.col("number").alias("bucket")).agg(F.sum("n").alias("n")).where(
             F.col("n") >= least), "frequent-words")
         size = counted.agg(F.sum("n")).first()[0] or 0
@@ -393,13 +400,25 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     return _ranked(phrases, words, counted.groupBy("lang").agg(F.sum("n").alias("n")), top)
 
 
+def _distinct(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches)
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def _spelled(words: DataFrame, known: np.ndarray) -> DataFrame:
     """Distinct (lang, word, number) of the words that pass a filter."""
     bits = words.sparkSession.sparkContext.broadcast(known)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(_passes(bits.value, batch.column("number").to_numpy())))
+        waiting, size = [], 0
+        for batch in batches:  # the stretches of a task share most of these words
+            waiting.append(batch.filter(pa.array(_passes(bits.value, batch.column("number").to_numpy()))))
+            size += len(waiting[-1])
+            if size >= WORD_ROWS:
+                yield from _distinct(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from _distinct(waiting)
 
     return words.select("lang", "word", "number").mapInArrow(choose, "lang string, word string, number long").distinct()
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from agrolake.llm import collocations
@@ -96,6 +97,30 @@ def test_phrases_that_their_stretch_lacks_are_found_elsewhere(spark, monkeypatch
     assert len(found) == 2
 
 
+def test_stretches_reach_the_workers_one_by_one(spark, monkeypatch):
+    real = collocations._arrays
+
+    def few(batch):
+        found = list(real(batch))
+        assert len(found) <= 2, f"{len(found)} stretches in memory at once"
+        return found
+    monkeypatch.setattr(collocations, "STRETCH", 2000)
+    monkeypatch.setattr(collocations, "_arrays", few)
+    texts = [("en", " ".join(f"new york w{i * n}" for n in range(150))) for i in range(1, 60)]
+    docs = spark.createDataFrame(texts, "lang string, text string").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    try:
+        assert {tuple(r) for r in collocations.collocations(docs, 100, 50).collect()} == expected(texts, 100, 50)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_a_task_hands_on_repeated_words_once():
+    words = pa.record_batch({"lang": ["en", "en", "de"], "word": ["new", "york", "new"], "number": [1, 2, 2]})
+    found = [r for b in collocations._distinct([words, words, words[:1]]) for r in b.to_pylist()]
+    assert found == words.to_pylist()
+
+
 def test_no_rows_without_words(spark):
     assert collocations.collocations(rows.none(spark)).count() == 0
 
